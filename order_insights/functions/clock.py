@@ -73,11 +73,24 @@ def placement_ts(date_col: Column | str, time_col: Column | str) -> Column:
     return F.timestamp_micros(placement_micros(date_col, time_col))
 
 
-def wrapped_minutes(start_micros: Column, end_micros: Column) -> Column:
-    """Minutes from a start to an end time of day, adding a day when the end is earlier.
-
-    Equal times give 0. The fraction is kept. NULL when either side is NULL.
-    """
-    diff = end_micros - start_micros
-    diff = F.when(diff < 0, diff + MICROS_PER_DAY).otherwise(diff)
-    return diff.cast("double") / 60_000_000.0
+# The same clock rule in DuckDB SQL, for reference queries. ``{x}`` is the text column.
+CLOCK_MICROS_SQL = (
+    "(CASE WHEN trim({x}) = '24:00:00' THEN CAST(86400000000 AS BIGINT) "
+    "WHEN regexp_matches(trim({x}), '^([0-9]{{1,2}}):([0-5][0-9])(:([0-5][0-9])([.][0-9]{{1,6}})?)?$') "
+    "AND TRY_CAST(split_part(trim({x}), ':', 1) AS BIGINT) <= 23 THEN "
+    "((CAST(split_part(trim({x}), ':', 1) AS BIGINT) * 60 + CAST(split_part(trim({x}), ':', 2) AS BIGINT)) * 60 "
+    "+ coalesce(CAST(nullif(split_part(split_part(trim({x}), ':', 3), '.', 1), '') AS BIGINT), 0)) * 1000000 "
+    "+ coalesce(CAST(rpad(nullif(split_part(split_part(trim({x}), ':', 3), '.', 2), ''), 6, '0') AS BIGINT), 0) END)"
+)
+
+
+def clock_micros_sql(column: str) -> str:
+    """The clock rule as a DuckDB expression over ``column``."""
+    return CLOCK_MICROS_SQL.format(x=column)
+
+
+def duration_us_sql(order_col: str, delivery_col: str) -> str:
+    """Wrapped order-to-delivery microseconds as a DuckDB expression."""
+    o = clock_micros_sql(order_col)
+    d = clock_micros_sql(delivery_col)
+    return f"(CASE WHEN {d} - {o} < 0 THEN {d} - {o} + 86400000000 ELSE {d} - {o} END)"

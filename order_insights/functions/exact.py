@@ -38,7 +38,7 @@ def rounded_ratio(num: Column, den: Column, scale_factor: int, places: int, out_
     mag = ((top - F.pmod(top, bottom)) / bottom).cast(WHOLE)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     value = (F.when(n == 0, F.lit(0).cast(WHOLE)).otherwise(mag * sign)).cast(WHOLE) / F.lit(unit)
-    return value.cast(out_type)
+    return F.when(d.isNotNull(), value).cast(out_type)
 
 
 def exact_pct(num: Column, den: Column, out_type: str = "decimal(5,2)") -> Column:
@@ -54,3 +54,12 @@ def cents(amount: Column) -> Column:
 def money_pct(num_amount: Column, den_amount: Column, out_type: str = "decimal(20,2)") -> Column:
     """Share of two money amounts (two places each) as a percentage to 2 places."""
     return exact_pct(cents(num_amount), cents(den_amount), out_type)
+
+
+def pct_sql(num: str, den: str, out_type: str = "DECIMAL(5,2)") -> str:
+    """DuckDB form of ``exact_pct`` for whole-number operands (NULL when den is 0)."""
+    return (
+        f"(CASE WHEN ({den}) <> 0 THEN CAST(CAST(sign({num}) * sign({den}) * "
+        f"((20000 * abs(CAST({num} AS HUGEINT)) + abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) "
+        f"AS DECIMAL(38,0)) * 0.01 AS {out_type}) END)"
+    )

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cities, customers, demand, restaurants, riders
+from .plans import cities, customers, demand, quality, restaurants, riders
+from .sources.schemas import TABLES
 from .sources.tables import Tables
 
 
@@ -233,3 +234,39 @@ def city_operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def executive_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return cities.executive_monthly_kpis(t.orders, t.deliveries)
+
+
+# data quality
+
+
+def _all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = _t(spark, tables_dir)
+    return {name: t[name] for name in TABLES}
+
+
+def incomplete_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.incomplete_customers(_t(spark, tables_dir).diners)
+
+
+def incomplete_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.incomplete_restaurants(_t(spark, tables_dir).outlets)
+
+
+def incomplete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.incomplete_orders(_t(spark, tables_dir).orders)
+
+
+def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.not_null_violations(_all(spark, tables_dir))
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.key_violations(_all(spark, tables_dir))
+
+
+def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.foreign_key_violations(_all(spark, tables_dir))
+
+
+def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.type_violations(_all(spark, tables_dir))
