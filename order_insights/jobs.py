@@ -9,11 +9,13 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cities, customers, demand, quality, restaurants, riders
+from .plans import cities, customers, demand, pipeline, quality, restaurants, riders
 from .sources.schemas import TABLES
-from .sources.tables import Tables
+from .sources.tables import Tables, new_run_dir
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -270,3 +272,49 @@ def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.type_violations(_all(spark, tables_dir))
+
+
+# jobs that write tables
+
+
+def drop_incomplete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned order table to a new location and return it, read back."""
+    t = _t(spark, tables_dir)
+    path = os.path.join(new_run_dir(spark, "drop_incomplete_orders"), "cleaned_orders")
+    quality.drop_incomplete_orders(t.orders).write.mode("overwrite").parquet(path)
+    return spark.read.schema(t.orders.schema).parquet(path)
+
+
+def fill_missing_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order table with missing amounts set to 0.00 and return it, read back."""
+    t = _t(spark, tables_dir)
+    path = os.path.join(new_run_dir(spark, "fill_missing_amounts"), "orders_filled")
+    quality.fill_missing_amounts(t.orders).write.mode("overwrite").parquet(path)
+    return spark.read.schema(t.orders.schema).parquet(path)
+
+
+def clean_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audit, _ = pipeline.clean_orders(spark, _t(spark, tables_dir), new_run_dir(spark, "clean_orders_job"))
+    return audit
+
+
+def ingest_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.ingest_typed_tables(spark, _t(spark, tables_dir), new_run_dir(spark, "ingest_typed_tables"))
+
+
+def validate_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.validate_integrity(spark, _t(spark, tables_dir), new_run_dir(spark, "validate_integrity"))
+
+
+def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table_dir = os.path.join(new_run_dir(spark, "current_orders_upsert"), "current_orders")
+    return pipeline.current_state(spark, _t(spark, tables_dir).orders, table_dir, "order_id", "loaded_at")
+
+
+def current_deliveries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table_dir = os.path.join(new_run_dir(spark, "current_deliveries_upsert"), "current_deliveries")
+    return pipeline.current_state(spark, _t(spark, tables_dir).deliveries, table_dir, "delivery_id", "updated_at")
+
+
+def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.nightly_report_refresh(spark, _t(spark, tables_dir), new_run_dir(spark, "nightly_report_refresh"))

@@ -1,0 +1,280 @@
+"""Jobs that persist tables: typed ingest, integrity report, cleaning, current state, nightly refresh.
+
+Each job writes under an output folder it is given and returns a small
+summary DataFrame. Writes use ``overwrite`` on fresh paths, so a rerun
+replaces rather than appends. Counts are read back from what was written
+(Parquet footers), so each input is scanned once per written table.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.clock import clock_interval, clock_micros_sql
+from ..sources.schemas import CLOCK_COLUMNS, TABLES
+from ..sources.snapshots import merge_latest, read_current
+from ..sources.tables import Tables
+from . import cities, customers, demand, quality, restaurants, riders
+
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_quarantined", T.LongType()),
+    ]
+)
+
+
+def _count(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count()
+
+
+def typed_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows that pass typing, with clock text turned into time since midnight."""
+    out = df.where(quality.typing_passes(table))
+    for t, col in CLOCK_COLUMNS:
+        if t == table:
+            out = out.withColumn(col, clock_interval(F.col(col)))
+    return out
+
+
+def quarantined_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows that fail typing, raw, with the failing columns and reasons."""
+    failures = quality._failure_array(table)
+    reasons = F.transform(
+        failures,
+        lambda f: F.struct(
+            f["column_name"].alias("column_name"),
+            F.when(f["column_name"].isin([c for t, c in CLOCK_COLUMNS if t == table]), F.lit("invalid clock text"))
+            .otherwise(F.lit("text too long"))
+            .alias("reason"),
+        ),
+    )
+    return df.where(~quality.typing_passes(table)).select(
+        F.lit(table).alias("table_name"), *df.columns, reasons.alias("failures")
+    )
+
+
+def ingest_typed_tables(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
+    """Write typed tables and quarantined rows; one count row per table."""
+    rows = []
+    for table in TABLES:
+        raw = tables[table]
+        typed_path = os.path.join(out_dir, "typed", table)
+        quarantine_path = os.path.join(out_dir, "quarantine", table)
+        typed_rows(raw, table).write.mode("overwrite").parquet(typed_path)
+        quarantined_rows(raw, table).write.mode("overwrite").parquet(quarantine_path)
+        loaded = _count(spark, typed_path)
+        held = _count(spark, quarantine_path)
+        rows.append((table, loaded + held, loaded, held))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
+INTEGRITY_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("violating_rows", T.LongType()),
+    ]
+)
+
+
+class IntegrityError(RuntimeError):
+    """Raised when integrity checks find violations and the run is asked to fail."""
+
+
+def validate_integrity(spark: SparkSession, tables: Tables, out_dir: str, fail: bool = False) -> DataFrame:
+    """Write the violating rows of every check and return a count per check."""
+    frames = {t: tables[t] for t in TABLES}
+    rows = []
+    for table, column, rule, bad in quality.integrity_checks(frames):
+        path = os.path.join(out_dir, "violations", f"{table}.{column}.{rule}")
+        bad.write.mode("overwrite").parquet(path)
+        rows.append((table, column, rule, _count(spark, path)))
+    result = spark.createDataFrame(rows, INTEGRITY_SCHEMA)
+    if fail and any(r[3] > 0 for r in rows):
+        raise IntegrityError(f"{sum(1 for r in rows if r[3] > 0)} integrity checks failed; see {out_dir}/violations")
+    return result
+
+
+CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField("incomplete_customers", T.LongType()),
+        T.StructField("incomplete_restaurants", T.LongType()),
+        T.StructField("incomplete_orders", T.LongType()),
+        T.StructField("orders_written", T.LongType()),
+    ]
+)
+
+
+def clean_orders(spark: SparkSession, tables: Tables, out_dir: str) -> tuple[DataFrame, str]:
+    """Audit missing values, write the cleaned orders and the incomplete rows.
+
+    Returns the one-row audit and the path of the cleaned order table. The raw
+    table is only read.
+    """
+    cleaned_path = os.path.join(out_dir, "cleaned_orders")
+    audit_path = os.path.join(out_dir, "incomplete_orders")
+    quality.drop_incomplete_orders(tables.orders).write.mode("overwrite").parquet(cleaned_path)
+    quality.incomplete_orders(tables.orders).write.mode("overwrite").parquet(audit_path)
+    customers_missing = quality.incomplete_customers(tables.diners).first()[0]
+    restaurants_missing = quality.incomplete_restaurants(tables.outlets).first()[0]
+    row = (customers_missing, restaurants_missing, _count(spark, audit_path), _count(spark, cleaned_path))
+    return spark.createDataFrame([row], CLEAN_SCHEMA), cleaned_path
+
+
+def current_state(spark: SparkSession, updates: DataFrame, table_dir: str, key: str, version_col: str) -> DataFrame:
+    """Merge versions into the keyed current-state table and return its newest snapshot."""
+    merge_latest(spark, table_dir, updates, key, version_col)
+    return read_current(spark, table_dir, updates.schema)
+
+
+def report_builders(orders: DataFrame, tables: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """Every business report, computed from the given (cleaned) order table."""
+    d, r, c = tables.deliveries, tables.outlets, tables.diners
+    return {
+        "top_dishes_for_customer": lambda: customers.top_dishes_for_customer(orders, c),
+        "high_value_customers": lambda: customers.high_value_customers(orders, c),
+        "frequent_customer_aov": lambda: customers.frequent_customer_aov(orders, c),
+        "churned_customers": lambda: customers.churned_customers(orders),
+        "customer_segments": lambda: customers.customer_segments(orders),
+        "customer_lifetime_value": lambda: customers.customer_lifetime_value(orders, c),
+        "cohort_activity": lambda: customers.cohort_activity(orders, c),
+        "customer_360": lambda: customers.customer_360(orders, c),
+        "monthly_retention": lambda: customers.monthly_retention(orders),
+        "peak_time_slots": lambda: demand.peak_time_slots(orders),
+        "peak_day_per_restaurant": lambda: demand.peak_day_per_restaurant(orders, r),
+        "seasonal_demand": lambda: demand.seasonal_demand(orders),
+        "monthly_sales_trend": lambda: demand.monthly_sales_trend(orders),
+        "top_restaurant_per_city": lambda: restaurants.top_restaurant_per_city(orders, r),
+        "top_dish_per_city": lambda: restaurants.top_dish_per_city(orders, r),
+        "undelivered_orders": lambda: restaurants.undelivered_orders(orders, r, d),
+        "cancellation_rate_yoy": lambda: restaurants.cancellation_rate_yoy(orders, d),
+        "restaurant_monthly_growth": lambda: restaurants.restaurant_monthly_growth(orders, d),
+        "restaurant_scorecard": lambda: restaurants.restaurant_scorecard(orders, r, d),
+        "delivery_durations": lambda: riders.delivery_durations(orders, d),
+        "rider_efficiency": lambda: riders.rider_efficiency(orders, d),
+        "rider_ratings": lambda: riders.rider_ratings(orders, d),
+        "rider_monthly_earnings": lambda: riders.rider_monthly_earnings(orders, d),
+        "rider_monthly_statement": lambda: riders.rider_monthly_statement(orders, d),
+        "city_revenue_ranking": lambda: cities.city_revenue_ranking(orders, r),
+        "recoverable_revenue": lambda: cities.recoverable_revenue(orders, r, d),
+        "city_operations_summary": lambda: cities.city_operations_summary(orders, r, d),
+        "executive_monthly_kpis": lambda: cities.executive_monthly_kpis(orders, d),
+    }
+
+
+REFRESH_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.StringType()),
+        T.StructField("output", T.StringType()),
+        T.StructField("rows_written", T.LongType()),
+    ]
+)
+
+
+def nightly_report_refresh(spark: SparkSession, tables: Tables, out_dir: str, fail_on_violation: bool = False):
+    """Load and type the tables, validate them, clean orders, then rewrite every report.
+
+    The cleaned order table is written once and every report reads it back, so
+    the raw orders are scanned by the cleaning step only. Returns one row per
+    written output.
+    """
+    log = []
+    summary = ingest_typed_tables(spark, tables, os.path.join(out_dir, "ingest"))
+    for r in summary.collect():
+        log.append(("ingest", r.table_name, r.rows_loaded))
+    checks = validate_integrity(spark, tables, os.path.join(out_dir, "integrity"), fail=fail_on_violation)
+    log.append(("validate", "violations", sum(r.violating_rows for r in checks.collect())))
+    audit, cleaned_path = clean_orders(spark, tables, os.path.join(out_dir, "clean"))
+    log.append(("clean", cleaned_path, audit.first().orders_written))
+    cleaned = spark.read.schema(tables.orders.schema).parquet(cleaned_path)
+    for name, build in report_builders(cleaned, tables).items():
+        path = os.path.join(out_dir, "reports", name)
+        build().write.mode("overwrite").parquet(path)
+        log.append(("report", name, _count(spark, path)))
+    return spark.createDataFrame(log, REFRESH_SCHEMA)
+
+
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+CURRENT_ORDERS_UPSERT_SQL = """
+SELECT order_id, customer_id, restaurant_id, order_item, order_date, order_time, order_status, total_amount, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM food_orders)
+WHERE rn = 1
+"""
+
+CURRENT_DELIVERIES_UPSERT_SQL = """
+SELECT delivery_id, order_id, delivery_status, delivery_time, rider_id, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY updated_at DESC) AS rn FROM food_deliveries)
+WHERE rn = 1
+"""
+
+CLEAN_ORDERS_JOB_SQL = """
+SELECT
+  (SELECT count(*) FROM diners WHERE customer_name IS NULL OR reg_date IS NULL) AS incomplete_customers,
+  (SELECT count(*) FROM outlets WHERE restaurant_name IS NULL OR city IS NULL OR opening_hours IS NULL)
+    AS incomplete_restaurants,
+  (SELECT count(*) FROM food_orders WHERE order_item IS NULL OR order_date IS NULL OR order_time IS NULL
+     OR order_status IS NULL OR total_amount IS NULL) AS incomplete_orders,
+  (SELECT count(*) FROM food_orders WHERE order_item IS NOT NULL AND order_date IS NOT NULL
+     AND order_time IS NOT NULL AND order_status IS NOT NULL AND total_amount IS NOT NULL) AS orders_written
+"""
+
+_OT = clock_micros_sql("order_time")
+_DT = clock_micros_sql("delivery_time")
+
+INGEST_TYPED_TABLES_SQL = f"""
+WITH f AS (
+  SELECT 'diners' AS table_name, coalesce(length(customer_name) > 100, false) AS bad FROM diners
+  UNION ALL SELECT 'outlets', coalesce(length(restaurant_name) > 100, false) OR coalesce(length(city) > 50, false)
+    OR coalesce(length(opening_hours) > 50, false) FROM outlets
+  UNION ALL SELECT 'couriers', coalesce(length(rider_name) > 100, false) FROM couriers
+  UNION ALL SELECT 'food_orders', coalesce(length(order_item) > 255, false) OR coalesce(length(order_status) > 20, false)
+    OR (order_time IS NOT NULL AND {_OT} IS NULL) FROM food_orders
+  UNION ALL SELECT 'food_deliveries', coalesce(length(delivery_status) > 20, false)
+    OR (delivery_time IS NOT NULL AND {_DT} IS NULL) FROM food_deliveries)
+SELECT table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT bad) AS rows_loaded,
+  count(*) FILTER (WHERE bad) AS rows_quarantined
+FROM f GROUP BY 1
+"""
+
+VALIDATE_INTEGRITY_SQL = """
+WITH dup AS (
+  SELECT 'diners' AS t, 'customer_id' AS c, customer_id AS k FROM diners
+  UNION ALL SELECT 'outlets', 'restaurant_id', restaurant_id FROM outlets
+  UNION ALL SELECT 'couriers', 'rider_id', rider_id FROM couriers
+  UNION ALL SELECT 'food_orders', 'order_id', order_id FROM food_orders
+  UNION ALL SELECT 'food_deliveries', 'delivery_id', delivery_id FROM food_deliveries
+  UNION ALL SELECT 'food_deliveries', 'order_id', order_id FROM food_deliveries),
+dup_counts AS (
+  SELECT t, c, sum(n) FILTER (WHERE n > 1) AS v FROM (
+    SELECT t, c, k, count(*) AS n FROM dup WHERE k IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+checks AS (
+  SELECT 'diners' AS table_name, 'customer_name' AS column_name, 'not_null' AS rule,
+    (SELECT count(*) FROM diners WHERE customer_name IS NULL) AS violating_rows
+  UNION ALL SELECT 'outlets', 'restaurant_name', 'not_null', (SELECT count(*) FROM outlets WHERE restaurant_name IS NULL)
+  UNION ALL SELECT 'couriers', 'rider_name', 'not_null', (SELECT count(*) FROM couriers WHERE rider_name IS NULL)
+  UNION ALL SELECT 'food_orders', 'order_date', 'not_null', (SELECT count(*) FROM food_orders WHERE order_date IS NULL)
+  UNION ALL SELECT 'food_orders', 'order_time', 'not_null', (SELECT count(*) FROM food_orders WHERE order_time IS NULL)
+  UNION ALL SELECT 'food_orders', 'total_amount', 'not_null', (SELECT count(*) FROM food_orders WHERE total_amount IS NULL)
+  UNION ALL SELECT t, c, 'duplicate_key', coalesce(v, 0) FROM dup_counts
+  UNION ALL SELECT 'food_orders', 'customer_id', 'orphan', (SELECT count(*) FROM food_orders o
+    WHERE o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM diners p WHERE p.customer_id = o.customer_id))
+  UNION ALL SELECT 'food_orders', 'restaurant_id', 'orphan', (SELECT count(*) FROM food_orders o
+    WHERE o.restaurant_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM outlets p WHERE p.restaurant_id = o.restaurant_id))
+  UNION ALL SELECT 'food_deliveries', 'order_id', 'orphan', (SELECT count(*) FROM food_deliveries d
+    WHERE d.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM food_orders p WHERE p.order_id = d.order_id))
+  UNION ALL SELECT 'food_deliveries', 'rider_id', 'orphan', (SELECT count(*) FROM food_deliveries d
+    WHERE d.rider_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM couriers p WHERE p.rider_id = d.rider_id)))
+SELECT table_name, column_name, rule, CAST(violating_rows AS BIGINT) AS violating_rows FROM checks
+"""
