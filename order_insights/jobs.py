@@ -13,9 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cities, customers, demand, pipeline, quality, restaurants, riders
+from .plans import approx, audits, cities, customers, demand, pipeline, quality, restaurants, riders, text
 from .sources.schemas import TABLES
-from .sources.tables import Tables, new_run_dir
+from .sources.tables import Tables, new_run_dir, shared_dir
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -318,3 +318,45 @@ def current_deliveries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.nightly_report_refresh(spark, _t(spark, tables_dir), new_run_dir(spark, "nightly_report_refresh"))
+
+
+# audits, text and estimates
+
+
+def order_version_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.order_version_audit(_t(spark, tables_dir).orders)
+
+
+def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_arrival_audit(_t(spark, tables_dir).orders)
+
+
+def dish_popularity_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.dish_popularity_normalised(_t(spark, tables_dir).orders)
+
+
+def city_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)  # components checkpoint each round to the shared folder
+    return text.city_spelling_groups(_t(spark, tables_dir).outlets)
+
+
+def orders_outside_opening_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return text.orders_outside_opening_hours(t.orders, t.outlets)
+
+
+def approx_distinct_customers_per_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_per_restaurant(_t(spark, tables_dir).orders)
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(_t(spark, tables_dir).orders)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return approx.approx_delivery_time_quantiles(t.orders, t.outlets, t.deliveries)
+
+
+def heavy_hitter_dishes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitter_dishes(_t(spark, tables_dir).orders)
