@@ -9,12 +9,14 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approx, audits, cities, customers, demand, pipeline, quality, restaurants, riders, text
+from .plans import approx, audits, cities, customers, demand, quality, refresh, restaurants, riders, text
 from .sources.schemas import TABLES
+from .streaming import feeds, order_streams
 from .sources.tables import Tables, new_run_dir, shared_dir
 
 
@@ -294,30 +296,30 @@ def fill_missing_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    audit, _ = pipeline.clean_orders(spark, _t(spark, tables_dir), new_run_dir(spark, "clean_orders_job"))
+    audit, _ = refresh.clean_orders(spark, _t(spark, tables_dir), new_run_dir(spark, "clean_orders_job"))
     return audit
 
 
 def ingest_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.ingest_typed_tables(spark, _t(spark, tables_dir), new_run_dir(spark, "ingest_typed_tables"))
+    return refresh.ingest_typed_tables(spark, _t(spark, tables_dir), new_run_dir(spark, "ingest_typed_tables"))
 
 
 def validate_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.validate_integrity(spark, _t(spark, tables_dir), new_run_dir(spark, "validate_integrity"))
+    return refresh.validate_integrity(spark, _t(spark, tables_dir), new_run_dir(spark, "validate_integrity"))
 
 
 def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = os.path.join(new_run_dir(spark, "current_orders_upsert"), "current_orders")
-    return pipeline.current_state(spark, _t(spark, tables_dir).orders, table_dir, "order_id", "loaded_at")
+    return refresh.current_state(spark, _t(spark, tables_dir).orders, table_dir, "order_id", "loaded_at")
 
 
 def current_deliveries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = os.path.join(new_run_dir(spark, "current_deliveries_upsert"), "current_deliveries")
-    return pipeline.current_state(spark, _t(spark, tables_dir).deliveries, table_dir, "delivery_id", "updated_at")
+    return refresh.current_state(spark, _t(spark, tables_dir).deliveries, table_dir, "delivery_id", "updated_at")
 
 
 def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.nightly_report_refresh(spark, _t(spark, tables_dir), new_run_dir(spark, "nightly_report_refresh"))
+    return refresh.nightly_report_refresh(spark, _t(spark, tables_dir), new_run_dir(spark, "nightly_report_refresh"))
 
 
 # audits, text and estimates
@@ -360,3 +362,52 @@ def approx_delivery_time_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def heavy_hitter_dishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_hitter_dishes(_t(spark, tables_dir).orders)
+
+
+# streams, run over the whole feed
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = new_run_dir(spark, job)
+    return os.path.join(run, "out"), os.path.join(run, "checkpoint")
+
+
+def stream_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_order_ingest")
+    order_streams.ingest_orders(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_first_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_first_order_versions")
+    order_streams.first_order_versions(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
+    return spark.read.schema(_t(spark, tables_dir).orders.schema).parquet(out)
+
+
+def hourly_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "hourly_orders_stream")
+    order_streams.windowed_order_counts(
+        feeds.order_feed(spark, tables_dir), out, ck, [], "1 hour", "1 hour", dt.timedelta(hours=2)
+    ).awaitTermination()
+    return order_streams.read_windows(spark, out, order_streams.HOURLY_SCHEMA)
+
+
+def restaurant_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "restaurant_load_stream")
+    order_streams.windowed_order_counts(
+        feeds.order_feed(spark, tables_dir), out, ck, ["restaurant_id"], "30 minutes", "10 minutes", dt.timedelta(hours=1)
+    ).awaitTermination()
+    return order_streams.read_windows(spark, out, order_streams.LOAD_SCHEMA_WITH_REVENUE).drop("revenue")
+
+
+def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "customer_order_sessions")
+    order_streams.customer_sessions(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
+    return order_streams.read_sessions(spark, out)
+
+
+def delivery_sla_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "delivery_sla_stream")
+    events = order_streams.sla_feed(feeds.order_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    order_streams.delivery_sla(events, out, ck).awaitTermination()
+    return order_streams.read_sla(spark, out)
