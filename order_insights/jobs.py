@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approx, audits, cities, customers, demand, quality, refresh, restaurants, riders, text
+from .plans import approx, audits, cities, customers, demand, models, quality, refresh, restaurants, riders, text
 from .sources.schemas import TABLES
 from .streaming import feeds, order_streams
 from .sources.tables import Tables, new_run_dir, shared_dir
@@ -411,3 +411,26 @@ def delivery_sla_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = order_streams.sla_feed(feeds.order_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
     order_streams.delivery_sla(events, out, ck).awaitTermination()
     return order_streams.read_sla(spark, out)
+
+
+# learned models
+
+
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return models.customer_rfm_segments(t.orders, t.diners)
+
+
+def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return models.churn_propensity_model(t.orders, t.diners)
+
+
+def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return models.delivery_time_model(t.orders, t.outlets, t.deliveries)
+
+
+def order_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return models.order_volume_forecast(t.orders, t.outlets)
