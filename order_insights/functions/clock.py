@@ -23,24 +23,25 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, CLOCK_PATTERN, idx)
-
-
 def clock_micros(col: Column | str) -> Column:
-    """Microseconds since midnight as ``bigint``; NULL when missing or invalid."""
+    """Microseconds since midnight as ``bigint``; NULL when missing or invalid.
+
+    One regular-expression match validates the text; the pieces are then cut
+    with plain string functions, which are far cheaper than a regex
+    extraction per piece.
+    """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
     matched = text.rlike(CLOCK_PATTERN)
-    hours = _part(text, 1).cast("bigint")
-    minutes = _part(text, 2).cast("bigint")
-    seconds = F.when(_part(text, 3) == "", F.lit(0)).otherwise(_part(text, 3).cast("bigint"))
-    fraction = F.when(_part(text, 4) == "", F.lit(0)).otherwise(
-        F.rpad(_part(text, 4), 6, "0").cast("bigint")
-    )
-    micros = ((hours * 60 + minutes) * 60 + seconds) * MICROS_PER_SECOND + fraction
+    parts = F.split(text, ":")
+    hours = F.try_element_at(parts, F.lit(1)).cast("bigint")
+    minutes = F.try_element_at(parts, F.lit(2)).cast("bigint")
+    sec_text = F.try_element_at(parts, F.lit(3))
+    seconds = F.coalesce(F.substring_index(sec_text, ".", 1).cast("bigint"), F.lit(0))
+    fraction = F.when(F.instr(sec_text, ".") > 0, F.rpad(F.substring_index(sec_text, ".", -1), 6, "0").cast("bigint"))
+    micros = ((hours * 60 + minutes) * 60 + seconds) * MICROS_PER_SECOND + F.coalesce(fraction, F.lit(0))
     return (
         F.when(text == MIDNIGHT_END, F.lit(MICROS_PER_DAY).cast("bigint"))
-        .when(matched & (hours <= 23), micros)
+        .when(matched, F.when(hours <= 23, micros))
         .otherwise(F.lit(None).cast("bigint"))
     )
 

@@ -60,11 +60,13 @@ def approx_monthly_active_customers(orders: DataFrame) -> DataFrame:
 
 def approx_delivery_time_quantiles(orders: DataFrame, outlets: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile delivery minutes per city."""
-    pairs = delivery_pairs(orders, deliveries, ["restaurant_id"]).where(F.col("duration_us").isNotNull())
+    # percentile_approx skips NULL durations itself; filtering them before the
+    # aggregate would push the clock parsing into the join condition as well
+    pairs = delivery_pairs(orders, deliveries, ["restaurant_id"])
     with_city = pairs.join(outlets.select("restaurant_id", "city"), "restaurant_id", "inner")
     q = F.percentile_approx(minutes(F.col("duration_us")), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    per = with_city.groupBy("city").agg(q.alias("q"))
-    return per.select(
+    per = with_city.groupBy("city").agg(q.alias("q"), F.count("duration_us").alias("n"))
+    return per.where(F.col("n") > 0).select(
         "city",
         F.col("q")[0].alias("p50_minutes"),
         F.col("q")[1].alias("p90_minutes"),
