@@ -381,7 +381,7 @@ def stream_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_first_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_first_order_versions")
     order_streams.first_order_versions(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
-    return spark.read.schema(_t(spark, tables_dir).orders.schema).parquet(out)
+    return order_streams.read_first_versions(spark, out)
 
 
 def hourly_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,5 +70,6 @@ def test_windows_and_first_versions_in_batches(spark, data_root, tmp_path):
     assert_same_rows(got, duck(d).execute(order_streams.HOURLY_ORDERS_STREAM_SQL).fetchall(), "hourly")
     out2, ck2 = str(tmp_path / "f"), str(tmp_path / "fck")
     _run(order_streams.first_order_versions(stream(), out2, ck2))
-    got2 = spark.read.schema(SCHEMAS["food_orders"]).parquet(out2).collect()
+    _run(order_streams.first_order_versions(stream(), out2, ck2))  # restart with nothing new
+    got2 = order_streams.read_first_versions(spark, out2).collect()
     assert_same_rows(got2, duck(d).execute(order_streams.STREAM_FIRST_ORDER_VERSIONS_SQL).fetchall(), "first")
