@@ -49,14 +49,16 @@ def late_arrival_audit(orders: DataFrame, late_after: dt.timedelta = dt.timedelt
     placed = placement_micros("order_date", "order_time")
     lag = F.unix_micros("loaded_at") - placed
     threshold = int(late_after.total_seconds() * 1_000_000)
-    rows = orders.where(F.col("order_date").isNotNull()).select("order_date", lag.alias("lag_us")).where(
-        F.col("lag_us").isNotNull()
-    )
-    return rows.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("rows_total"),
+    # NULL lags (no date or no valid time) are skipped by the aggregates and
+    # days without any are dropped afterwards; a filter on the lag itself
+    # would make Catalyst parse the clock text twice
+    rows = orders.select("order_date", lag.alias("lag_us"))
+    per = rows.groupBy("order_date").agg(
+        F.count("lag_us").alias("rows_total"),
         F.count_if(F.col("lag_us") > threshold).alias("rows_late"),
         (F.max("lag_us").cast("double") / MICROS_PER_MINUTE).alias("max_lag_minutes"),
     )
+    return per.where(F.col("order_date").isNotNull() & (F.col("rows_total") > 0))
 
 
 # Reference SQL (DuckDB) over the raw tables, with default parameters.
