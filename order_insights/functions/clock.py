@@ -69,11 +69,6 @@ def placement_micros(date_col: Column | str, time_col: Column | str) -> Column:
     return F.unix_date(d).cast("bigint") * MICROS_PER_DAY + clock_micros(time_col)
 
 
-def placement_ts(date_col: Column | str, time_col: Column | str) -> Column:
-    """Placement instant as a timestamp: order date plus clock time, UTC."""
-    return F.timestamp_micros(placement_micros(date_col, time_col))
-
-
 # The same clock rule in DuckDB SQL, for reference queries. ``{x}`` is the text column.
 CLOCK_MICROS_SQL = (
     "(CASE WHEN trim({x}) = '24:00:00' THEN CAST(86400000000 AS BIGINT) "
