@@ -434,3 +434,19 @@ def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return models.order_volume_forecast(t.orders, t.outlets)
+
+
+# added analyses
+
+
+def restaurant_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restaurants.restaurant_repeat_rate(_t(spark, tables_dir).orders)
+
+
+def rider_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return riders.rider_hourly_load(_t(spark, tables_dir).deliveries)
+
+
+def delivery_attempt_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cities.delivery_attempt_funnel(t.orders, t.outlets, t.deliveries)
