@@ -63,3 +63,16 @@ def pct_sql(num: str, den: str, out_type: str = "DECIMAL(5,2)") -> str:
         f"((20000 * abs(CAST({num} AS HUGEINT)) + abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) "
         f"AS DECIMAL(38,0)) * 0.01 AS {out_type}) END)"
     )
+
+
+def ratio_sql(num: str, den: str, scale_factor: int, places: int, out_type: str) -> str:
+    """DuckDB form of ``rounded_ratio`` for whole-number operands (NULL when den is 0)."""
+    unit = 10**places
+    step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    n = f"CAST({num} AS HUGEINT)"
+    d = f"CAST({den} AS HUGEINT)"
+    return (
+        f"(CASE WHEN ({den}) <> 0 THEN CAST(CAST(sign({n}) * sign({d}) * "
+        f"((2 * {scale_factor * unit} * abs({n}) + abs({d})) // (2 * abs({d}))) AS DECIMAL(38,0)) * {step} "
+        f"AS {out_type}) END)"
+    )

@@ -450,3 +450,12 @@ def rider_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_attempt_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return cities.delivery_attempt_funnel(t.orders, t.outlets, t.deliveries)
+
+
+def menu_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.menu_price_drift(_t(spark, tables_dir).orders)
+
+
+def courier_tenure_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return riders.courier_tenure_speed(t.orders, t.deliveries, t.couriers)
