@@ -73,3 +73,54 @@ def test_windows_and_first_versions_in_batches(spark, data_root, tmp_path):
     _run(order_streams.first_order_versions(stream(), out2, ck2))  # restart with nothing new
     got2 = order_streams.read_first_versions(spark, out2).collect()
     assert_same_rows(got2, duck(d).execute(order_streams.STREAM_FIRST_ORDER_VERSIONS_SQL).fetchall(), "first")
+
+
+def _order_row(order_id, customer_id, day, clock, amount):
+    return (order_id, customer_id, 1, "Dish", day, clock, "Delivered", amount, dt.datetime(2024, 1, 1))
+
+
+def test_sessions_with_lateness_append_closed_sessions(spark, tmp_path):
+    from decimal import Decimal
+
+    d1 = dt.date(2024, 3, 1)
+    # made-up orders: exact 45-minute gap joins, 46 minutes splits, equal instants and copies count, odd rows drop
+    first = [
+        _order_row(1, 7, d1, "10:00", Decimal("5.00")),
+        _order_row(2, 7, d1, "10:45", None),
+        _order_row(2, 7, d1, "10:45", Decimal("1.50")),
+        _order_row(3, 7, d1, "11:31", Decimal("2.00")),
+        _order_row(4, 8, d1, "23:50:00.5", None),
+        _order_row(5, None, d1, "10:00", Decimal("9.00")),
+        _order_row(6, 8, None, "10:00", Decimal("9.00")),
+        _order_row(7, 8, d1, "25:00", Decimal("9.00")),
+    ]
+    second = [_order_row(8, 8, dt.date(2024, 3, 2), "00:20", Decimal("3.00"))]
+    # a much later order moves the watermark past every session above
+    third = [_order_row(9, 9, dt.date(2024, 4, 1), "12:00", Decimal("1.00"))]
+    feed = str(tmp_path / "feed")
+    for i, rows in enumerate([first, second, third], start=1):
+        part = str(tmp_path / f"part-{i}")
+        spark.createDataFrame(rows, SCHEMAS["food_orders"]).coalesce(1).write.parquet(part)
+        os.makedirs(feed, exist_ok=True)
+        src = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        os.link(os.path.join(part, src), os.path.join(feed, f"orders-{i}.parquet"))
+        os.utime(os.path.join(feed, f"orders-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def stream():
+        return feeds.stream_parquet(spark, feed, SCHEMAS["food_orders"], max_files_per_trigger=1)
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _run(order_streams.customer_sessions(stream(), out, ck, lateness=dt.timedelta(hours=1)))
+    got = order_streams.read_sessions(spark, out).collect()
+    ts = dt.datetime
+    want = [
+        (7, ts(2024, 3, 1, 10, 0), ts(2024, 3, 1, 10, 45), 3, Decimal("6.50")),
+        (7, ts(2024, 3, 1, 11, 31), ts(2024, 3, 1, 11, 31), 1, Decimal("2.00")),
+        (8, ts(2024, 3, 1, 23, 50, 0, 500000), ts(2024, 3, 2, 0, 20), 2, Decimal("3.00")),
+    ]
+    assert_same_rows(got, want, "closed sessions")
+
+    full_out, full_ck = str(tmp_path / "full"), str(tmp_path / "full_ck")
+    _run(order_streams.customer_sessions(stream(), full_out, full_ck))
+    full = order_streams.read_sessions(spark, full_out).collect()
+    assert_same_rows(full, want + [(9, ts(2024, 4, 1, 12), ts(2024, 4, 1, 12), 1, Decimal("1.00"))], "all sessions")
