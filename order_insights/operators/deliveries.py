@@ -81,3 +81,56 @@ def with_delivery_flag(orders: DataFrame, deliveries: DataFrame, flag: str = "ha
     """
     ids = deliveries.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn(flag, F.lit(True))
     return orders.join(ids, on="order_id", how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def counted_delivery_pairs(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    order_cols: list[str],
+    delivery_cols: list[str] | None = None,
+) -> DataFrame:
+    """Pairs of an order row and a 'Delivered' attempt, with equal rows counted instead of repeated.
+
+    Order rows are first reduced to one row per (``order_id``, clock, ``order_cols``)
+    and delivered attempts to one per (``order_id``, ``delivery_cols``, clock),
+    each with its row count, by map-side partial aggregates. The join then
+    carries each distinct combination once with ``pairs``, the number of row
+    pairs it stands for: an order re-sent many times, or copied attempts,
+    shuffle one row each rather than every copy, and the join no longer
+    multiplies copies. Counts over pairs are ``sum(pairs)``; sums are
+    ``sum(x * pairs)`` (see ``duration_sums``). The result carries
+    ``order_id``, ``order_cols``, ``delivery_cols`` (default ``rider_id``),
+    ``order_us``, ``delivery_us``, ``duration_us`` and ``pairs``.
+    """
+    delivery_cols = ["rider_id"] if delivery_cols is None else delivery_cols
+    o = (
+        orders.where(F.col("order_id").isNotNull())
+        .select("order_id", clock_micros("order_time").alias("order_us"), *order_cols)
+        .groupBy("order_id", "order_us", *order_cols)
+        .agg(F.count(F.lit(1)).alias("_order_rows"))
+    )
+    d = (
+        deliveries.where(F.col("order_id").isNotNull() & is_delivered())
+        .select("order_id", *delivery_cols, clock_micros("delivery_time").alias("delivery_us"))
+        .groupBy("order_id", *delivery_cols, "delivery_us")
+        .agg(F.count(F.lit(1)).alias("_attempt_rows"))
+    )
+    pairs = o.join(d, on="order_id", how="inner")
+    return pairs.select(
+        "order_id",
+        *order_cols,
+        *delivery_cols,
+        "order_us",
+        "delivery_us",
+        duration_us(F.col("order_us"), F.col("delivery_us")).alias("duration_us"),
+        (F.col("_order_rows") * F.col("_attempt_rows")).alias("pairs"),
+    )
+
+
+def duration_sums(sum_col: str = "sum_us", count_col: str = "n_us") -> list[Column]:
+    """Aggregates over counted pairs: total microseconds and the number of pairs with a duration."""
+    has = F.col("duration_us").isNotNull()
+    return [
+        F.sum(F.col("duration_us") * F.col("pairs")).alias(sum_col),
+        F.coalesce(F.sum(F.when(has, F.col("pairs"))), F.lit(0)).cast("bigint").alias(count_col),
+    ]
