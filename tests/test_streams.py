@@ -124,3 +124,37 @@ def test_sessions_with_lateness_append_closed_sessions(spark, tmp_path):
     _run(order_streams.customer_sessions(stream(), full_out, full_ck))
     full = order_streams.read_sessions(spark, full_out).collect()
     assert_same_rows(full, want + [(9, ts(2024, 4, 1, 12), ts(2024, 4, 1, 12), 1, Decimal("1.00"))], "all sessions")
+
+
+def _split_table(spark, df, order_col, folder, name, parts=3):
+    """Write ``df`` as ``parts`` single files in ``order_col`` order into ``folder``, oldest first."""
+    # a test-sized table: one window over all rows is fine here
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    os.makedirs(folder, exist_ok=True)
+    for i in range(1, parts + 1):
+        staging = os.path.join(folder + "-staging", f"{name}-{i}")
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(staging)
+        src = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        target = os.path.join(folder, f"{name}-{i}.parquet")
+        os.link(os.path.join(staging, src), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_sla_in_batches_with_restart(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    t = Tables(spark, d)
+    order_dir, delivery_dir = str(tmp_path / "orders"), str(tmp_path / "deliveries")
+    _split_table(spark, t.orders, "loaded_at", order_dir, "orders")
+    _split_table(spark, t.deliveries, "updated_at", delivery_dir, "deliveries")
+
+    def events():
+        return order_streams.sla_feed(
+            feeds.stream_parquet(spark, order_dir, SCHEMAS["food_orders"], max_files_per_trigger=1),
+            feeds.stream_parquet(spark, delivery_dir, SCHEMAS["food_deliveries"], max_files_per_trigger=1),
+        )
+
+    out, ck = str(tmp_path / "sla"), str(tmp_path / "ck")
+    _run(order_streams.delivery_sla(events(), out, ck))
+    _run(order_streams.delivery_sla(events(), out, ck))  # restart with nothing new
+    got = order_streams.read_sla(spark, out).collect()
+    assert_same_rows(got, duck(d).execute(order_streams.DELIVERY_SLA_STREAM_SQL).fetchall(), "sla in batches")
