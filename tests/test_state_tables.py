@@ -25,3 +25,35 @@ def test_merge_order_and_reruns_do_not_matter(spark, tmp_path):
     got_b = sorted(read_current(spark, backward).collect())
     assert got_f == got_b
     assert {r.k: r.v for r in got_f} == {1: "new", 2: "only", 3: None}
+
+
+def test_null_keys_and_equal_versions_merge_to_one_row(spark, tmp_path):
+    t0, t1 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
+    a = [(None, "x", t0), (5, "b", t1), (6, "keep", t0)]
+    b = [(None, "y", t1), (None, "y", t1), (5, "a", t1)]
+    forward, backward = str(tmp_path / "f"), str(tmp_path / "b")
+    for folder, batches in ((forward, (a, b)), (backward, (b, a))):
+        for rows in batches:
+            merge_latest(spark, folder, _rows(spark, rows), "k", "at")
+    got_f = sorted(read_current(spark, forward).collect(), key=repr)
+    got_b = sorted(read_current(spark, backward).collect(), key=repr)
+    assert got_f == got_b
+    assert sorted(((r.k, r.v) for r in got_f), key=repr) == sorted([(None, "y"), (5, "b"), (6, "keep")], key=repr)
+
+
+def test_batched_merge_equals_one_pass(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from order_insights.operators.relational import latest_per_key
+    from order_insights.sources.tables import Tables
+
+    orders = Tables(spark, os.path.join(data_root, "odd")).orders
+    folder = str(tmp_path / "orders")
+    for part in range(3):
+        batch = orders.where(F.pmod(F.hash("order_id", "loaded_at"), F.lit(3)) == part)
+        merge_latest(spark, folder, batch, "order_id", "loaded_at")
+    got = read_current(spark, folder).collect()
+    want = latest_per_key(orders, "order_id", "loaded_at").collect()
+    assert sorted(got, key=repr) == sorted(want, key=repr)
