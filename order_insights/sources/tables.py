@@ -69,10 +69,17 @@ def shared_dir(spark: SparkSession) -> str:
         return value
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+    # the setting is fixed once the session runs; the context's checkpoint folder remembers this one
     value = tempfile.mkdtemp(prefix="order-insights-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd"))
-    return value
+    spark.sparkContext.setCheckpointDir(value)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has no checkpoint folder yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))
 
 
 def _fs(spark: SparkSession, path: str):
