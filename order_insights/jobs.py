@@ -230,6 +230,11 @@ def revenue_rollup_city_restaurant(spark: SparkSession, tables_dir: str) -> Data
     return cities.revenue_rollup_city_restaurant(t.orders, t.outlets)
 
 
+def slot_delivery_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cities.slot_delivery_speed(t.orders, t.outlets, t.deliveries)
+
+
 def city_operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return cities.city_operations_summary(t.orders, t.outlets, t.deliveries)
