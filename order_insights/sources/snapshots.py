@@ -6,7 +6,9 @@ is among the incoming ones, keeps the untouched rows as they are, re-picks
 the newest version only for the touched keys, and writes the next snapshot.
 The split is a semi and an anti join on the incoming keys: when the batch is
 small, adaptive execution broadcasts its keys and the stored table is only
-scanned and written, never shuffled; only touched keys meet in an aggregate. A snapshot counts once its write has committed
+scanned and written, never shuffled; only touched keys meet in an aggregate.
+A batch large next to the table is instead unioned with it and re-picked in
+one aggregate. A snapshot counts once its write has committed
 (Spark writes ``_SUCCESS`` last), so a run stopped half-way leaves the table
 as it was and a rerun produces the same content. Because the newest version
 wins by its version column, applying batches in any order or more than once
@@ -40,16 +42,30 @@ def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     return reader.parquet(os.path.join(table_dir, names[-1]))
 
 
-def merge_latest(spark: SparkSession, table_dir: str, updates: DataFrame, key: str, version_col: str) -> str:
+def merge_latest(
+    spark: SparkSession,
+    table_dir: str,
+    updates: DataFrame,
+    key: str,
+    version_col: str,
+    split_below: float = 0.1,
+) -> str:
     """Merge ``updates`` into the table, keeping the newest version of each key.
 
-    Returns the path of the snapshot written.
+    When the batch has at most ``split_below`` times as many rows as the
+    stored table, untouched stored rows are passed through an anti join and
+    only touched keys are re-picked. A larger batch would touch most keys, so
+    the stored rows and the batch are unioned and re-picked in one aggregate,
+    which shuffles the table once. Both give the same table. Returns the path
+    of the snapshot written.
     """
     names = _committed(spark, table_dir)
     current = read_current(spark, table_dir, updates.schema)
     incoming = latest_per_key(updates, key, version_col)
     if current is None:
         merged = incoming
+    elif updates.count() > split_below * current.count():
+        merged = latest_per_key(current.select(*updates.columns).unionByName(updates), key, version_col)
     else:
         current = current.select(*updates.columns)
         keys = incoming.select(F.col(key).alias("_key"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from order_insights.sources.snapshots import merge_latest, read_current
 
 SCHEMA = "k bigint, v string, at timestamp"
@@ -11,37 +13,44 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_merge_order_and_reruns_do_not_matter(spark, tmp_path):
+# split_below 0 always unions with the stored table; a huge value always splits it by touched keys
+PATHS = pytest.mark.parametrize("split_below", [0.0, 1e9])
+
+
+@PATHS
+def test_merge_order_and_reruns_do_not_matter(spark, tmp_path, split_below):
     t0, t1, t2 = (dt.datetime(2024, 1, 1, h) for h in (1, 2, 3))
     a = [(1, "old", t0), (2, "only", t1)]
     b = [(1, "new", t2), (1, "old", t0), (3, None, t1)]
     forward, backward = str(tmp_path / "f"), str(tmp_path / "b")
-    merge_latest(spark, forward, _rows(spark, a), "k", "at")
-    merge_latest(spark, forward, _rows(spark, b), "k", "at")
-    merge_latest(spark, backward, _rows(spark, b), "k", "at")
-    merge_latest(spark, backward, _rows(spark, a), "k", "at")
-    merge_latest(spark, backward, _rows(spark, a), "k", "at")  # a rerun
+    merge_latest(spark, forward, _rows(spark, a), "k", "at", split_below)
+    merge_latest(spark, forward, _rows(spark, b), "k", "at", split_below)
+    merge_latest(spark, backward, _rows(spark, b), "k", "at", split_below)
+    merge_latest(spark, backward, _rows(spark, a), "k", "at", split_below)
+    merge_latest(spark, backward, _rows(spark, a), "k", "at", split_below)  # a rerun
     got_f = sorted(read_current(spark, forward).collect())
     got_b = sorted(read_current(spark, backward).collect())
     assert got_f == got_b
     assert {r.k: r.v for r in got_f} == {1: "new", 2: "only", 3: None}
 
 
-def test_null_keys_and_equal_versions_merge_to_one_row(spark, tmp_path):
+@PATHS
+def test_null_keys_and_equal_versions_merge_to_one_row(spark, tmp_path, split_below):
     t0, t1 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
     a = [(None, "x", t0), (5, "b", t1), (6, "keep", t0)]
     b = [(None, "y", t1), (None, "y", t1), (5, "a", t1)]
     forward, backward = str(tmp_path / "f"), str(tmp_path / "b")
     for folder, batches in ((forward, (a, b)), (backward, (b, a))):
         for rows in batches:
-            merge_latest(spark, folder, _rows(spark, rows), "k", "at")
+            merge_latest(spark, folder, _rows(spark, rows), "k", "at", split_below)
     got_f = sorted(read_current(spark, forward).collect(), key=repr)
     got_b = sorted(read_current(spark, backward).collect(), key=repr)
     assert got_f == got_b
     assert sorted(((r.k, r.v) for r in got_f), key=repr) == sorted([(None, "y"), (5, "b"), (6, "keep")], key=repr)
 
 
-def test_batched_merge_equals_one_pass(spark, data_root, tmp_path):
+@PATHS
+def test_batched_merge_equals_one_pass(spark, data_root, tmp_path, split_below):
     import os
 
     from pyspark.sql import functions as F
@@ -53,7 +62,7 @@ def test_batched_merge_equals_one_pass(spark, data_root, tmp_path):
     folder = str(tmp_path / "orders")
     for part in range(3):
         batch = orders.where(F.pmod(F.hash("order_id", "loaded_at"), F.lit(3)) == part)
-        merge_latest(spark, folder, batch, "order_id", "loaded_at")
+        merge_latest(spark, folder, batch, "order_id", "loaded_at", split_below)
     got = read_current(spark, folder).collect()
     want = latest_per_key(orders, "order_id", "loaded_at").collect()
     assert sorted(got, key=repr) == sorted(want, key=repr)
