@@ -74,6 +74,10 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_360(t.orders, t.diners)
 
 
+def customer_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_reactivation(_t(spark, tables_dir).orders)
+
+
 def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.monthly_retention(_t(spark, tables_dir).orders)
 
