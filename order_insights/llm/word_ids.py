@@ -10,11 +10,24 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from unicodedata import is_normalized
 
 #: Characters that one library counts as blanks and another does not; texts holding them are encoded whole.
 _DISPUTED_BLANKS = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]")
 _WORD_WITH_BLANKS = re.compile(r"\s*\S+|\s+")
 _LONGEST_KEPT = 64
+_SIGMA = "\u03a3"  # its lower case depends on the letters around it in one library only
+_SIGNS = ".,;:!?)]}\"*#$%&|"  # what may follow a plain word
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it is visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + k for k, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
 
 
 class WordIds:
@@ -30,13 +43,34 @@ class WordIds:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._lower = not blanks_count
         self._words = _WORD_WITH_BLANKS.findall if blanks_count else str.split
         self._keep = keep
         self._known: dict[str, bytes] = {}
+        self._remember_signs()
+
+    def _remember_signs(self) -> None:
+        signs = [*_SIGNS, *(3 * x for x in _SIGNS), *(x + y for x in _SIGNS for y in _SIGNS)]
+        self._known.update(zip(signs, self._encode(signs), strict=True))
 
     def _encode(self, texts: list[str]) -> Iterable[bytes]:
         return (array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _new(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Ids of words not met before. A word of letters, with signs after it or not, needs no normalising or cutting."""
+        others = []
+        for word in words:
+            letters = word.rstrip(_SIGNS)
+            signs = self._known.get(word[len(letters) :], None if len(letters) < len(word) else b"")
+            plain = letters.lower() if self._lower else letters
+            if signs is None or _SIGMA in letters or not plain.removeprefix(" ").isalpha() or not is_normalized("NFC", letters):
+                others.append(word)
+                continue
+            tokens = self._model.tokenize(plain.encode().decode("latin-1").translate(_LETTERS))
+            yield word, array("I", [t.id for t in tokens]).tobytes() + signs
+        yield from zip(others, self._encode(others), strict=True)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; a null text has none."""
         if not text:
@@ -50,8 +84,9 @@ class WordIds:
             pass
         if len(self._known) > self._keep:
             self._known.clear()
+            self._remember_signs()
         new = [w for w in set(words) if w not in self._known]
-        found = dict(zip(new, self._encode(new), strict=True))
+        found = dict(self._new(new))
         self._known.update((w, ids) for w, ids in found.items() if len(w) <= _LONGEST_KEPT)
         known = self._known
         return b"".join([known[w] if w in known else found[w] for w in words])
