@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import gru
+from .shared import few_of_each
 
 _LETTER = re.compile(r"[^\W\d_]")
 _EMPTY = 256  # stands for a place past a text's end
@@ -109,8 +110,7 @@ def train(texts: list[bytes], labels: list[str], width: int = 8, steps: int = 25
 def sample(docs: DataFrame, per_language: int = 300, chars: int = 4000) -> tuple[list[bytes], list[str]]:
     """A bounded sample to train on: for each language up to ``per_language`` documents, ``chars`` characters of each."""
     usable = docs.where("lang is not null and text <> ''").select("doc_id", "lang", F.substring("text", 1, chars).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    rows = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).orderBy("lang", "place").toPandas()
+    rows = few_of_each(usable, "lang", per_language).orderBy("lang", "doc_id", "text").toPandas()
     return [t.encode() for t in rows["text"]], list(rows["lang"])
 
 

@@ -17,10 +17,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import gru
+from .shared import few_of_each
 
 _WORD = re.compile(r"\w+")
 _TRIGRAMS = 4096
@@ -225,8 +226,7 @@ def sample(docs: DataFrame, labels: DataFrame, per_label: int = 1000, chars: int
     """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    chosen = few_of_each(usable, "toxic", per_label)
     texts = docs.select("doc_id", F.substring("text", 1, chars).alias("text"))
     rows = texts.join(F.broadcast(chosen), "doc_id").where("text <> ''").orderBy("doc_id", "text").toPandas()
     return list(rows["text"]), rows["toxic"].to_numpy() == 1, counts.get(1, 0) / max(1, sum(counts.values()))
