@@ -229,6 +229,18 @@ def recoverable_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.recoverable_revenue(t.orders, t.outlets, t.deliveries)
 
 
+def restaurant_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant, revenue on orders that never got a delivery row, and its share."""
+    t = _t(spark, tables_dir)
+    return cities.recoverable_revenue(t.orders, t.outlets, t.deliveries, by=("restaurant_id", "restaurant_name", "city"))
+
+
+def rider_shift_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and hour, delivered attempts against active riders."""
+    t = _t(spark, tables_dir)
+    return riders.rider_shift_coverage(t.orders, t.deliveries, t.outlets)
+
+
 def revenue_rollup_city_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return cities.revenue_rollup_city_restaurant(t.orders, t.outlets)

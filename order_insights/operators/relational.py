@@ -37,7 +37,7 @@ def top_ranked(
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` equals no non-NULL ``right.key``."""
-    keys = right.select(key).where(F.col(key).isNotNull())
+    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
     return left.join(keys, on=key, how="left_anti")
 
 

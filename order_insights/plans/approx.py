@@ -21,32 +21,20 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start
 from ..operators.deliveries import delivery_pairs, minutes
 
-# Sketch sizes (log2 of registers): 2^14 gives about 0.8% relative standard
-# error, keeping a 5% bound six deviations away; 2^16 gives about 0.4% for 2%.
-RESTAURANT_LG_K = 14
+# Sketch size (log2 of registers): 2^16 gives about 0.4% relative standard error, well inside a 2% bound.
 MONTH_LG_K = 16
-# Estimates below this are recounted exactly (exactness is required under 100).
-EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_per_restaurant(orders: DataFrame) -> DataFrame:
-    """Estimated distinct customers per restaurant; exact for small restaurants."""
-    rows = orders.where(F.col("restaurant_id").isNotNull()).select("restaurant_id", "customer_id")
-    estimate = rows.groupBy("restaurant_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", RESTAURANT_LG_K)).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select("restaurant_id")
-    exact = (
-        rows.where(F.col("customer_id").isNotNull())
-        .join(small, "restaurant_id", "left_semi")
-        .distinct()
-        .groupBy("restaurant_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    joined = estimate.join(exact, "restaurant_id", "left")
-    value = F.when(F.col("estimate") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("estimate"))
-    return joined.select("restaurant_id", value.cast("double").alias("distinct_customers"))
+    """Distinct customers per restaurant, counted exactly.
+
+    Small restaurants need exact counts, and pairs of restaurant and customer
+    combine before the shuffle, so one exact count serves restaurants of all sizes.
+    """
+    pairs = orders.where(F.col("restaurant_id").isNotNull()).select("restaurant_id", "customer_id").distinct()
+    counts = pairs.groupBy("restaurant_id").agg(F.count("customer_id").cast("double").alias("distinct_customers"))
+    return counts.select("restaurant_id", "distinct_customers")
 
 
 def approx_monthly_active_customers(orders: DataFrame) -> DataFrame:

@@ -48,24 +48,18 @@ def merge_latest(
     updates: DataFrame,
     key: str,
     version_col: str,
-    split_below: float = 0.1,
 ) -> str:
     """Merge ``updates`` into the table, keeping the newest version of each key.
 
-    When the batch has at most ``split_below`` times as many rows as the
-    stored table, untouched stored rows are passed through an anti join and
-    only touched keys are re-picked. A larger batch would touch most keys, so
-    the stored rows and the batch are unioned and re-picked in one aggregate,
-    which shuffles the table once. Both give the same table. Returns the path
-    of the snapshot written.
+    Stored rows of keys that the batch does not touch pass through an anti
+    join; only touched keys are re-picked. Returns the path of the snapshot
+    written.
     """
     names = _committed(spark, table_dir)
     current = read_current(spark, table_dir, updates.schema)
     incoming = latest_per_key(updates, key, version_col)
     if current is None:
         merged = incoming
-    elif updates.count() > split_below * current.count():
-        merged = latest_per_key(current.select(*updates.columns).unionByName(updates), key, version_col)
     else:
         current = current.select(*updates.columns)
         keys = incoming.select(F.col(key).alias("_key"))

@@ -158,3 +158,16 @@ def test_sla_in_batches_with_restart(spark, data_root, tmp_path):
     _run(order_streams.delivery_sla(events(), out, ck))  # restart with nothing new
     got = order_streams.read_sla(spark, out).collect()
     assert_same_rows(got, duck(d).execute(order_streams.DELIVERY_SLA_STREAM_SQL).fetchall(), "sla in batches")
+
+
+def test_first_versions_when_a_batch_holds_only_resends(spark, data_root, tmp_path):
+    orders = Tables(spark, os.path.join(data_root, "odd")).orders.where("order_id is not null").limit(50)
+    again = orders.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 9 days"))
+    (tmp_path / "feed").mkdir()
+    feed = spark.readStream.schema(SCHEMAS["food_orders"]).parquet(str(tmp_path / "feed"))
+    for rows in (orders, again, again):
+        rows.coalesce(1).select(*SCHEMAS["food_orders"].fieldNames()).write.mode("append").parquet(str(tmp_path / "feed"))
+        order_streams.first_order_versions(feed, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    out = order_streams.read_first_versions(spark, str(tmp_path / "out"))
+    assert out.count() == orders.select("order_id").distinct().count()
+    assert out.join(again, ["order_id", "loaded_at"], "left_semi").count() == 0
