@@ -171,3 +171,44 @@ def test_first_versions_when_a_batch_holds_only_resends(spark, data_root, tmp_pa
     out = order_streams.read_first_versions(spark, str(tmp_path / "out"))
     assert out.count() == orders.select("order_id").distinct().count()
     assert out.join(again, ["order_id", "loaded_at"], "left_semi").count() == 0
+
+
+def test_sla_forgets_answered_orders_and_ignores_late_resends(spark, tmp_path):
+    """Hand-worked feeds cut into one batch and into one batch per row give the same answers."""
+    day = dt.datetime(2024, 5, 1)
+
+    def at(hour, minute=0, days=0):
+        return day + dt.timedelta(days=days, hours=hour, minutes=minute)
+
+    schema = "kind string, order_id bigint, at timestamp, us bigint"
+
+    def clock(hour, minute):
+        return (hour * 60 + minute) * 60_000_000
+
+    rows = [
+        ("delivery", 2, at(1), clock(12, 30)),  # comes eleven hours before its order
+        ("order", 1, at(12), clock(12, 0)),
+        ("order", 2, at(12, 1), clock(12, 0)),
+        ("order", 3, at(12, 2), clock(12, 0)),
+        ("order", 4, at(12, 3), clock(23, 50)),
+        ("delivery", 1, at(12, 50), clock(12, 40)),
+        ("delivery", 1, at(12, 55), clock(12, 20)),
+        ("delivery", 4, at(12, 56), clock(0, 5)),  # past midnight: 15 minutes
+        ("delivery", 3, at(15, 3), clock(12, 10)),  # a minute over three hours after the order row
+        ("order", 5, at(0, days=20), clock(9, 0)),
+        ("delivery", 5, at(0, 45, days=20), clock(9, 46)),  # 46 minutes
+        ("order", 1, at(1, days=20), clock(6, 0)),  # a re-send weeks later
+    ]
+    want = [(1, True, 20.0), (2, True, 30.0), (3, False, None), (4, True, 15.0), (5, False, None)]
+    for name, batches in (("one", [rows]), ("many", [[r] for r in rows])):
+        feed, out, ck = (str(tmp_path / f"{name}-{part}") for part in ("feed", "out", "ck"))
+        os.makedirs(feed)
+        events = spark.readStream.schema(schema).parquet(feed)
+        for batch in batches:  # the stream stops after every batch and resumes with the next
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(feed)
+            _run(order_streams.delivery_sla(events, out, ck))
+        assert_same_rows(order_streams.read_sla(spark, out).collect(), want, name)
+        newest = max(os.listdir(os.path.join(out, "orders")), key=lambda d: int(d.split("=")[1]))
+        kept = spark.read.parquet(os.path.join(out, "orders", newest))
+        assert {r.order_id for r in kept.collect()} <= {1, 5}
+        assert kept.where(F.col("loaded_at") < F.lit(at(0, days=19))).count() == 0
