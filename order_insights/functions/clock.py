@@ -63,6 +63,14 @@ def clock_interval(col: Column | str) -> Column:
     return F.make_dt_interval(secs=(micros.cast("decimal(20,0)") / MICROS_PER_SECOND).cast("decimal(18,6)"))
 
 
+def clock_text(interval: Column | str) -> Column:
+    """The clock text of a time since midnight, so that ``clock_micros`` reads the same value back."""
+    part = {unit: F.extract(F.lit(unit), interval) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    seconds = F.lpad(part["SECOND"].cast("string"), 9, "0")
+    text = F.format_string("%02d:%02d:%s", part["DAY"] * 24 + part["HOUR"], part["MINUTE"], seconds)
+    return F.when(part["DAY"].isNotNull(), F.regexp_replace(text, r"\.0+$", ""))
+
+
 def placement_micros(date_col: Column | str, time_col: Column | str) -> Column:
     """Epoch microseconds of a date plus a clock value, read as UTC."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col

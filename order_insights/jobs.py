@@ -230,9 +230,8 @@ def recoverable_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restaurant_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per restaurant, revenue on orders that never got a delivery row, and its share."""
     t = _t(spark, tables_dir)
-    return cities.recoverable_revenue(t.orders, t.outlets, t.deliveries, by=("restaurant_id", "restaurant_name", "city"))
+    return cities.restaurant_revenue_at_risk(t.orders, t.outlets, t.deliveries)
 
 
 def rider_shift_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

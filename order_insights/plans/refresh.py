@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.clock import clock_interval, clock_micros_sql
+from ..functions.clock import clock_interval, clock_micros_sql, clock_text
 from ..sources.schemas import CLOCK_COLUMNS, TABLES
 from ..sources.snapshots import merge_latest, read_current
 from ..sources.tables import Tables
-from . import cities, customers, demand, quality, restaurants, riders
+from . import cities, customers, demand, quality, restaurants, riders, text
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -76,6 +77,17 @@ def ingest_typed_tables(spark: SparkSession, tables: Tables, out_dir: str) -> Da
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+class TypedTables(Tables):
+    """The typed tables in a folder, with times as clock text again, as every analysis reads them."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(os.path.join(self.tables_dir, name))
+        for table, column in CLOCK_COLUMNS:
+            if table == name:
+                df = df.withColumn(column, clock_text(column))
+        return df
+
+
 INTEGRITY_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -136,39 +148,74 @@ def current_state(spark: SparkSession, updates: DataFrame, table_dir: str, key:
     return read_current(spark, table_dir, updates.schema)
 
 
-def report_builders(orders: DataFrame, tables: Tables) -> dict[str, Callable[[], DataFrame]]:
-    """Every business report, computed from the given (cleaned) order table."""
-    d, r, c = tables.deliveries, tables.outlets, tables.diners
-    return {
-        "top_dishes_for_customer": lambda: customers.top_dishes_for_customer(orders, c),
-        "high_value_customers": lambda: customers.high_value_customers(orders, c),
-        "frequent_customer_aov": lambda: customers.frequent_customer_aov(orders, c),
-        "churned_customers": lambda: customers.churned_customers(orders),
-        "customer_segments": lambda: customers.customer_segments(orders),
-        "customer_lifetime_value": lambda: customers.customer_lifetime_value(orders, c),
-        "cohort_activity": lambda: customers.cohort_activity(orders, c),
-        "customer_360": lambda: customers.customer_360(orders, c),
-        "monthly_retention": lambda: customers.monthly_retention(orders),
-        "peak_time_slots": lambda: demand.peak_time_slots(orders),
-        "peak_day_per_restaurant": lambda: demand.peak_day_per_restaurant(orders, r),
-        "seasonal_demand": lambda: demand.seasonal_demand(orders),
-        "monthly_sales_trend": lambda: demand.monthly_sales_trend(orders),
-        "top_restaurant_per_city": lambda: restaurants.top_restaurant_per_city(orders, r),
-        "top_dish_per_city": lambda: restaurants.top_dish_per_city(orders, r),
-        "undelivered_orders": lambda: restaurants.undelivered_orders(orders, r, d),
-        "cancellation_rate_yoy": lambda: restaurants.cancellation_rate_yoy(orders, d),
-        "restaurant_monthly_growth": lambda: restaurants.restaurant_monthly_growth(orders, d),
-        "restaurant_scorecard": lambda: restaurants.restaurant_scorecard(orders, r, d),
-        "delivery_durations": lambda: riders.delivery_durations(orders, d),
-        "rider_efficiency": lambda: riders.rider_efficiency(orders, d),
-        "rider_ratings": lambda: riders.rider_ratings(orders, d),
-        "rider_monthly_earnings": lambda: riders.rider_monthly_earnings(orders, d),
-        "rider_monthly_statement": lambda: riders.rider_monthly_statement(orders, d),
-        "city_revenue_ranking": lambda: cities.city_revenue_ranking(orders, r),
-        "recoverable_revenue": lambda: cities.recoverable_revenue(orders, r, d),
-        "city_operations_summary": lambda: cities.city_operations_summary(orders, r, d),
-        "executive_monthly_kpis": lambda: cities.executive_monthly_kpis(orders, d),
+#: Every business report. A report's table parameters are named as the tables in ``build_report``.
+REPORTS: tuple[Callable[..., DataFrame], ...] = (
+    customers.top_dishes_for_customer,
+    customers.high_value_customers,
+    customers.customer_lifetime_value,
+    customers.high_value_customers_by_name,
+    customers.frequent_customer_aov,
+    customers.churned_customers,
+    customers.customer_spend_ratio,
+    customers.customer_segments,
+    customers.cohort_activity,
+    customers.customer_360,
+    customers.monthly_retention,
+    customers.customer_reactivation,
+    demand.peak_time_slots,
+    demand.peak_day_per_restaurant,
+    demand.seasonal_demand,
+    demand.monthly_sales_trend,
+    restaurants.top_restaurant_per_city,
+    restaurants.top_dish_per_city,
+    restaurants.undelivered_orders,
+    restaurants.undelivered_orders_null_safe,
+    restaurants.undelivered_orders_by_city,
+    restaurants.cancellation_rate_yoy,
+    restaurants.underperforming_restaurants,
+    restaurants.restaurant_monthly_growth,
+    restaurants.restaurant_monthly_growth_no_year,
+    restaurants.restaurant_scorecard,
+    restaurants.restaurant_cumulative_revenue,
+    restaurants.restaurant_repeat_rate,
+    riders.delivery_durations,
+    riders.rider_avg_delivery_time,
+    riders.rider_efficiency,
+    riders.rider_ratings,
+    riders.rider_ratings_lowercase,
+    riders.rider_five_star_rate,
+    riders.rider_monthly_earnings,
+    riders.rider_monthly_earnings_unrounded,
+    riders.rider_monthly_statement,
+    riders.first_attempt_success_rate,
+    riders.rider_shift_coverage,
+    riders.rider_hourly_load,
+    riders.courier_tenure_speed,
+    cities.city_revenue_ranking,
+    cities.city_revenue_ranking_for_year,
+    cities.recoverable_revenue,
+    cities.restaurant_revenue_at_risk,
+    cities.revenue_rollup_city_restaurant,
+    cities.city_operations_summary,
+    cities.slot_delivery_speed,
+    cities.executive_monthly_kpis,
+    cities.delivery_attempt_funnel,
+    text.dish_popularity_normalised,
+    text.menu_price_drift,
+    text.orders_outside_opening_hours,
+)
+
+
+def build_report(report: Callable[..., DataFrame], orders: DataFrame, tables: Tables) -> DataFrame:
+    """One report with its default parameters over the given (cleaned) orders and the other tables."""
+    given = {
+        "orders": orders,
+        "deliveries": tables.deliveries,
+        "diners": tables.diners,
+        "outlets": tables.outlets,
+        "couriers": tables.couriers,
     }
+    return report(**{name: given[name] for name in signature(report).parameters if name in given})
 
 
 REFRESH_SCHEMA = T.StructType(
@@ -183,28 +230,27 @@ REFRESH_SCHEMA = T.StructType(
 def nightly_report_refresh(spark: SparkSession, tables: Tables, out_dir: str, fail_on_violation: bool = False):
     """Load and type the tables, validate them, clean orders, then rewrite every report.
 
-    The cleaned order table is written once and every report reads it back, so
-    the raw orders are scanned by the cleaning step only. Returns one row per
-    written output.
+    The raw tables are read by the typing step only. Every later step reads the
+    typed tables, and every report the cleaned orders, so rows in quarantine
+    reach no report. Returns one row per written output.
     """
     log = []
     summary = ingest_typed_tables(spark, tables, os.path.join(out_dir, "ingest"))
     for r in summary.collect():
         log.append(("ingest", r.table_name, r.rows_loaded))
-    checks = validate_integrity(spark, tables, os.path.join(out_dir, "integrity"), fail=fail_on_violation)
+    typed = TypedTables(spark, os.path.join(out_dir, "ingest", "typed"))
+    checks = validate_integrity(spark, typed, os.path.join(out_dir, "integrity"), fail=fail_on_violation)
     log.append(("validate", "violations", sum(r.violating_rows for r in checks.collect())))
-    audit, cleaned_path = clean_orders(spark, tables, os.path.join(out_dir, "clean"))
+    audit, cleaned_path = clean_orders(spark, typed, os.path.join(out_dir, "clean"))
     log.append(("clean", cleaned_path, audit.first().orders_written))
-    cleaned = spark.read.schema(tables.orders.schema).parquet(cleaned_path)
-    for name, build in report_builders(cleaned, tables).items():
-        path = os.path.join(out_dir, "reports", name)
-        build().write.mode("overwrite").parquet(path)
-        log.append(("report", name, _count(spark, path)))
+    cleaned = spark.read.schema(typed.orders.schema).parquet(cleaned_path)
+    for report in REPORTS:
+        path = os.path.join(out_dir, "reports", report.__name__)
+        build_report(report, cleaned, typed).write.mode("overwrite").parquet(path)
+        log.append(("report", report.__name__, _count(spark, path)))
     return spark.createDataFrame(log, REFRESH_SCHEMA)
 
 
-
-
 # Reference SQL (DuckDB) over the raw tables.
 
 CURRENT_ORDERS_UPSERT_SQL = """

@@ -1,22 +1,46 @@
-"""The nightly refresh writes every report, each equal to the report computed from the cleaned orders."""
+"""The nightly refresh writes every report, each equal to the report computed from the typed, cleaned orders."""
 
+import inspect
 import os
 
-from order_insights.plans import quality, refresh
+from order_insights.functions.clock import clock_interval, clock_text
+from order_insights.plans import cities, customers, demand, quality, refresh, restaurants, riders
+from order_insights.sources.schemas import TABLES
 from order_insights.sources.tables import Tables
 
 from .compare import assert_same_rows
 
 
 def test_nightly_refresh_round_trip(spark, data_root, tmp_path):
-    d = os.path.join(data_root, "odd")
-    t = Tables(spark, d)
+    raw = Tables(spark, os.path.join(data_root, "odd"))
     out = str(tmp_path / "nightly")
-    log = {(r.step, r.output): r.rows_written for r in refresh.nightly_report_refresh(spark, t, out).collect()}
-    cleaned = quality.drop_incomplete_orders(t.orders)
-    builders = refresh.report_builders(cleaned, t)
-    for name, build in builders.items():
-        written = spark.read.parquet(os.path.join(out, "reports", name))
-        assert log[("report", name)] == written.count()
-        assert_same_rows(written.collect(), build().collect(), name)
-    assert {k[1] for k in log if k[0] == "ingest"} == {"diners", "outlets", "couriers", "food_orders", "food_deliveries"}
+    log = {(r.step, r.output): r.rows_written for r in refresh.nightly_report_refresh(spark, raw, out).collect()}
+    assert {name for step, name in log if step == "ingest"} == set(TABLES)
+
+    class Passing(Tables):
+        """Raw rows that pass typing."""
+
+        def __getitem__(self, name):
+            return super().__getitem__(name).where(quality.typing_passes(name))
+
+    passing = Passing(spark, raw.tables_dir)
+    cleaned = quality.drop_incomplete_orders(passing.orders)
+    for report in refresh.REPORTS:
+        written = spark.read.parquet(os.path.join(out, "reports", report.__name__)).collect()
+        assert log[("report", report.__name__)] == len(written)
+        assert_same_rows(written, refresh.build_report(report, cleaned, passing).collect(), report.__name__)
+
+
+def test_no_report_is_left_out():
+    for module in (customers, demand, restaurants, riders, cities):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                if {"orders", "deliveries"} & set(inspect.signature(function).parameters):
+                    assert function in refresh.REPORTS, name
+
+
+def test_clock_text_reads_back(spark):
+    given = ["9:05", "23:59:59.000001", "24:00:00", "00:00:00.5", "10:00:10", None, "25:00"]
+    rows = spark.createDataFrame([(t,) for t in given], "t string")
+    got = [r[0] for r in rows.select(clock_text(clock_interval("t"))).collect()]
+    assert got == ["09:05:00", "23:59:59.000001", "24:00:00", "00:00:00.500000", "10:00:10", None, None]
