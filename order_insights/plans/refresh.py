@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -227,12 +228,16 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
-def nightly_report_refresh(spark: SparkSession, tables: Tables, out_dir: str, fail_on_violation: bool = False):
+def nightly_report_refresh(
+    spark: SparkSession, tables: Tables, out_dir: str, fail_on_violation: bool = False, reports_at_once: int = 4
+) -> DataFrame:
     """Load and type the tables, validate them, clean orders, then rewrite every report.
 
     The raw tables are read by the typing step only. Every later step reads the
     typed tables, and every report the cleaned orders, so rows in quarantine
-    reach no report. Returns one row per written output.
+    reach no report. ``reports_at_once`` reports run side by side, so that small
+    ones fill the cores that the last tasks of others leave idle. Returns one row
+    per written output.
     """
     log = []
     summary = ingest_typed_tables(spark, tables, os.path.join(out_dir, "ingest"))
@@ -244,10 +249,14 @@ def nightly_report_refresh(spark: SparkSession, tables: Tables, out_dir: str, fa
     audit, cleaned_path = clean_orders(spark, typed, os.path.join(out_dir, "clean"))
     log.append(("clean", cleaned_path, audit.first().orders_written))
     cleaned = spark.read.schema(typed.orders.schema).parquet(cleaned_path)
-    for report in REPORTS:
+
+    def write(report: Callable[..., DataFrame]) -> tuple[str, str, int]:
         path = os.path.join(out_dir, "reports", report.__name__)
         build_report(report, cleaned, typed).write.mode("overwrite").parquet(path)
-        log.append(("report", report.__name__, _count(spark, path)))
+        return "report", report.__name__, _count(spark, path)
+
+    with ThreadPoolExecutor(reports_at_once) as pool:
+        log.extend(pool.map(write, REPORTS))
     return spark.createDataFrame(log, REFRESH_SCHEMA)
 
 

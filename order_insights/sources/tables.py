@@ -109,3 +109,10 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, for results that several steps use."""
+    path = os.path.join(new_run_dir(df.sparkSession, job), "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

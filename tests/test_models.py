@@ -1,7 +1,9 @@
 """Learned models judged on held-out data."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from order_insights import jobs
@@ -43,3 +45,34 @@ def test_forecast_covers_four_weeks_per_city(spark, data_root):
     assert per_city and all(r.n == 28 and r.lo >= 0 for r in per_city)
     last = Tables(spark, d).orders.agg(F.max("order_date")).first()[0]
     assert fc.agg(F.min("forecast_date")).first()[0] > last
+
+
+def test_forecast_beats_last_weeks_values_on_held_back_weeks(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    last = t.orders.agg(F.max("order_date")).first()[0]
+    start = last - dt.timedelta(days=27)
+    forecast = models.order_volume_forecast(t.orders.where(F.col("order_date") < F.lit(start)), t.outlets)
+    counts = {(r.city, r.order_date): r.orders for r in models.daily_city_orders(t.orders, t.outlets).collect()}
+    model_error = naive_error = 0.0
+    for r in forecast.collect():
+        weeks_back = (r.forecast_date - start).days // 7 + 1
+        naive = counts.get((r.city, r.forecast_date - dt.timedelta(days=7 * weeks_back)), 0)
+        actual = counts.get((r.city, r.forecast_date), 0)
+        model_error += abs(r.predicted_orders - actual)
+        naive_error += abs(naive - actual)
+    assert model_error < naive_error
+
+
+def test_segment_names_follow_spend_and_frequency(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    per = (
+        models.customer_rfm_segments(t.orders, t.diners)
+        .groupBy("segment_label")
+        .agg(F.median("frequency").alias("f"), F.median("monetary").alias("m"), F.median("recency_days").alias("r"))
+    )
+    by_name = {r.segment_label: r for r in per.collect()}
+    assert set(by_name) == set(models.RFM_LABELS[:4])
+    best, worst = by_name[models.RFM_LABELS[0]], by_name[models.RFM_LABELS[3]]
+    assert best.f > worst.f and best.m > worst.m and best.r < worst.r
+    with pytest.raises(ValueError):
+        models.customer_rfm_segments(t.orders, t.diners, k=7)
