@@ -328,13 +328,13 @@ def validate_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.validate_integrity(spark, _t(spark, tables_dir), new_run_dir(spark, "validate_integrity"))
 
 
-def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table_dir = os.path.join(new_run_dir(spark, "current_orders_upsert"), "current_orders")
+def current_orders_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    table_dir = os.path.join(state_dir or new_run_dir(spark, "current_orders_upsert"), "current_orders")
     return refresh.current_state(spark, _t(spark, tables_dir).orders, table_dir, "order_id", "loaded_at")
 
 
-def current_deliveries_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table_dir = os.path.join(new_run_dir(spark, "current_deliveries_upsert"), "current_deliveries")
+def current_deliveries_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    table_dir = os.path.join(state_dir or new_run_dir(spark, "current_deliveries_upsert"), "current_deliveries")
     return refresh.current_state(spark, _t(spark, tables_dir).deliveries, table_dir, "delivery_id", "updated_at")
 
 
@@ -387,47 +387,47 @@ def heavy_hitter_dishes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # streams, run over the whole feed
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = new_run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, state_dir: str | None) -> tuple[str, str]:
+    run = state_dir or new_run_dir(spark, job)
     return os.path.join(run, "out"), os.path.join(run, "checkpoint")
 
 
-def stream_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_order_ingest")
+def stream_order_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_order_ingest", state_dir)
     order_streams.ingest_orders(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
     return spark.read.parquet(out)
 
 
-def stream_first_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_first_order_versions")
+def stream_first_order_versions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_first_order_versions", state_dir)
     order_streams.first_order_versions(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
     return order_streams.read_first_versions(spark, out)
 
 
-def hourly_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "hourly_orders_stream")
+def hourly_orders_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "hourly_orders_stream", state_dir)
     order_streams.windowed_order_counts(
         feeds.order_feed(spark, tables_dir), out, ck, [], "1 hour", "1 hour", dt.timedelta(hours=2)
     ).awaitTermination()
     return order_streams.read_windows(spark, out, order_streams.HOURLY_SCHEMA)
 
 
-def restaurant_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "restaurant_load_stream")
+def restaurant_load_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "restaurant_load_stream", state_dir)
     order_streams.windowed_order_counts(
         feeds.order_feed(spark, tables_dir), out, ck, ["restaurant_id"], "30 minutes", "10 minutes", dt.timedelta(hours=1)
     ).awaitTermination()
     return order_streams.read_windows(spark, out, order_streams.LOAD_SCHEMA_WITH_REVENUE).drop("revenue")
 
 
-def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "customer_order_sessions")
+def customer_order_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "customer_order_sessions", state_dir)
     order_streams.customer_sessions(feeds.order_feed(spark, tables_dir), out, ck).awaitTermination()
     return order_streams.read_sessions(spark, out)
 
 
-def delivery_sla_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "delivery_sla_stream")
+def delivery_sla_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "delivery_sla_stream", state_dir)
     events = order_streams.sla_feed(feeds.order_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
     order_streams.delivery_sla(events, out, ck).awaitTermination()
     return order_streams.read_sla(spark, out)

@@ -13,8 +13,6 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-
-
 def test_merge_order_and_reruns_do_not_matter(spark, tmp_path):
     t0, t1, t2 = (dt.datetime(2024, 1, 1, h) for h in (1, 2, 3))
     a = [(1, "old", t0), (2, "only", t1)]
@@ -61,3 +59,26 @@ def test_batched_merge_equals_one_pass(spark, data_root, tmp_path):
     got = read_current(spark, folder).collect()
     want = latest_per_key(orders, "order_id", "loaded_at").collect()
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_jobs_continue_in_a_lasting_folder(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from order_insights import jobs
+    from order_insights.sources.tables import Tables
+
+    orders = Tables(spark, os.path.join(data_root, "odd")).orders.where("order_id is not null")
+    cut = orders.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
+    feed, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    # the feed holds the first half at the first run, and both at the second
+    for part in (orders.where(F.col("loaded_at") <= F.lit(cut)), orders.where(F.col("loaded_at") > F.lit(cut))):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(feed, "food_orders.parquet"))
+        current = jobs.current_orders_upsert(spark, feed, os.path.join(state, "current"))
+        first = jobs.stream_first_order_versions(spark, feed, os.path.join(state, "first"))
+        seen = Tables(spark, feed).orders
+        for result, version in ((current, F.max), (first, F.min)):
+            want = seen.groupBy("order_id").agg(version("loaded_at")).collect()
+            assert sorted(result.select("order_id", "loaded_at").collect()) == sorted(want)
+    assert len(os.listdir(os.path.join(state, "first", "checkpoint", "commits"))) >= 2
