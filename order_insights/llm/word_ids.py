@@ -42,7 +42,6 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._lower = not blanks_count
         self._words = _WORD_WITH_BLANKS.findall if blanks_count else str.split

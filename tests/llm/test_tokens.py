@@ -10,7 +10,7 @@ from order_insights.llm import packing, piece_counts, piece_transducer, range_co
 
 ODD_TEXTS = [
     "", " ", "a", "  two  blanks\n\n and\tlines \r\n", "don't I'll l'eau, (x) \"y\"...", "ΣΑΣ İstanbul naïve é ﬁ", "\x1c\x85　​ wide",
-    "<|endoftext|> <s> <0x0A>", "x" * 3000, "日本語のテキスト 🙂🙂", " " * 40 + "end" + " " * 9,
+    "<|endoftext|> <s> <0x0A>", "see  <|endoftext|> here<|endoftext|>.  \n<|startoftext|>\n", "x" * 3000, "日本語のテキスト 🙂🙂", " " * 40 + "end" + " " * 9,
 ]  # invented, to cover unusual characters and lengths
 
 
@@ -33,7 +33,6 @@ def test_word_wise_ids_equal_whole_text_ids(name, blanks_count):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(_tokenizer(name))
-    whole.encode_special_tokens = True
     by_word = word_ids.WordIds(_tokenizer(name), blanks_count, keep=200)
     for text in _texts() * 2:
         assert array("I", by_word.encode(text)).tolist() == whole.encode(text, add_special_tokens=False).ids
