@@ -7,13 +7,29 @@ environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
-from . import exact_copies, language, near_copies, packing, piece_counts, piece_transducer, secret_scan, token_files, toxicity, vector_search
+from . import (
+    exact_copies,
+    infilling,
+    language,
+    license_scan,
+    near_copies,
+    packing,
+    piece_counts,
+    piece_transducer,
+    secret_scan,
+    token_files,
+    toxicity,
+    vector_codes,
+    vector_search,
+)
+from .shared import stored
 
 #: Documents that score at least this count as toxic.
 TOXIC = 0.3
@@ -96,3 +112,35 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the one that stays for its text."""
     return exact_copies.exact_copies(spark, _table(spark, tables_dir, "documents"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: where it was cut, and hashes of the output and of the text restored from it."""
+    found = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License statements in every document, with labels joined by commas."""
+    found = license_scan.scan(spark, _table(spark, tables_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def vector_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable vector, its label's total error, and a hash of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    numbers = ",".join(str(x) for part in codebooks or [] for entry in part for x in entry)
+    codes = stored(spark, vector_codes.compress(vectors.select("vec_id", "embedding", "label"), codebooks), "vector-codes")
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
