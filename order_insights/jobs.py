@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approx, audits, cities, customers, demand, models, quality, refresh, restaurants, riders, text
+from .plans import approx, audits, cities, customers, demand, history, models, pay_runs, quality, refresh, restaurants, rider_load, riders, survival, tastes, text
 from .sources.schemas import TABLES
 from .streaming import feeds, order_streams
 from .sources.tables import Tables, new_run_dir, shared_dir
@@ -338,10 +338,40 @@ def current_deliveries_upsert(spark: SparkSession, tables_dir: str, state_dir: s
     return refresh.current_state(spark, _t(spark, tables_dir).deliveries, table_dir, "delivery_id", "updated_at")
 
 
+def order_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    table_dir = os.path.join(state_dir or new_run_dir(spark, "order_history"), "order_history")
+    history.update_order_history(spark, _t(spark, tables_dir).orders, table_dir)
+    return history.read_order_history(spark, table_dir)
+
+
+def daily_sales_table(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    table_dir = os.path.join(state_dir or new_run_dir(spark, "daily_sales_table"), "daily_sales")
+    history.update_daily_sales(spark, _t(spark, tables_dir).orders, table_dir)
+    return history.read_daily_sales(spark, table_dir)
+
+
 def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.nightly_report_refresh(spark, _t(spark, tables_dir), new_run_dir(spark, "nightly_report_refresh"))
 
 
+# what was known at an earlier moment
+
+
+def monthly_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_sales_restatement(_t(spark, tables_dir).orders)
+
+
+def rider_pay_runs(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    t, ledger_dir = _t(spark, tables_dir), os.path.join(state_dir or new_run_dir(spark, "rider_pay_runs"), "pay_runs")
+    pay_runs.add_pay_runs(spark, t.orders, t.deliveries, ledger_dir)
+    return pay_runs.read_pay_runs(spark, ledger_dir)
+
+
+def amount_known_at_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.amount_known_at_delivery(t.orders, t.deliveries)
+
+
 # audits, text and estimates
 
 
@@ -349,6 +379,11 @@ def order_version_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.order_version_audit(_t(spark, tables_dir).orders)
 
 
+def order_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return audits.order_delivery_reconciliation(t.orders, t.deliveries)
+
+
 def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_arrival_audit(_t(spark, tables_dir).orders)
 
@@ -479,3 +514,20 @@ def menu_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def courier_tenure_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return riders.courier_tenure_speed(t.orders, t.deliveries, t.couriers)
+
+
+def rider_concurrent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rider_load.rider_concurrent_orders(t.orders, t.deliveries)
+
+
+def customer_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.customer_survival(_t(spark, tables_dir).orders)
+
+
+def dish_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tastes.dish_recommendations(_t(spark, tables_dir).orders)
+
+
+def dishes_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tastes.dishes_ordered_together(_t(spark, tables_dir).orders)

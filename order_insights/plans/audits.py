@@ -1,4 +1,4 @@
-"""Arrival audits: repeated order versions and late loading.
+"""Audits: repeated order versions, late loading, and orders at odds with their deliveries.
 
 Orders can arrive more than once: exact re-sends (same ``loaded_at``) and
 real corrections (a later ``loaded_at`` with changed values). Rows can also
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clock import clock_micros_sql, placement_micros
+from ..operators.relational import latest_per_key
 
 MICROS_PER_MINUTE = 60_000_000.0
 
@@ -61,8 +62,41 @@ def late_arrival_audit(orders: DataFrame, late_after: dt.timedelta = dt.timedelt
     return per.where(F.col("order_date").isNotNull() & (F.col("rows_total") > 0))
 
 
+def order_delivery_reconciliation(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Orders whose status and delivery attempts contradict each other, one row per issue.
+
+    Current versions count. Attempts are reduced to one number per order before they meet the orders.
+    """
+    current = latest_per_key(orders.select("order_id", "order_status", "total_amount", "loaded_at"), "order_id", "loaded_at")
+    attempts = latest_per_key(deliveries.select("delivery_id", "order_id", "delivery_status", "updated_at"), "delivery_id", "updated_at")
+    folded = lambda status: F.lower(F.trim(status))
+    delivered = attempts.where(folded("delivery_status") == "delivered").groupBy("order_id").agg(F.count(F.lit(1)).alias("delivered_attempts"))
+    joined = current.join(delivered, "order_id", "left").na.fill(0, ["delivered_attempts"])
+    status, count = folded("order_status"), F.col("delivered_attempts")
+    issues = {
+        "completed_not_delivered": (status == "completed") & (count == 0),
+        "cancelled_but_delivered": (status == "cancelled") & (count > 0),
+        "pending_but_delivered": (status == "pending") & (count > 0),
+        "delivered_repeatedly": count > 1,
+    }
+    found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in issues.items()]))
+    return joined.select("order_id", F.explode(found).alias("issue"), "order_status", "delivered_attempts", "total_amount")
+
+
 # Reference SQL (DuckDB) over the raw tables, with default parameters.
 
+ORDER_DELIVERY_RECONCILIATION_SQL = """
+WITH o AS (SELECT * FROM food_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1),
+a AS (SELECT * FROM food_deliveries QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY updated_at DESC) = 1),
+j AS (
+  SELECT o.order_id, order_status, total_amount, lower(trim(order_status)) AS s,
+    (SELECT count(*) FROM a WHERE a.order_id = o.order_id AND lower(trim(delivery_status)) = 'delivered') AS n FROM o)
+SELECT order_id, 'completed_not_delivered' AS issue, order_status, n AS delivered_attempts, total_amount FROM j WHERE s = 'completed' AND n = 0
+UNION ALL SELECT order_id, 'cancelled_but_delivered', order_status, n, total_amount FROM j WHERE s = 'cancelled' AND n >= 1
+UNION ALL SELECT order_id, 'pending_but_delivered', order_status, n, total_amount FROM j WHERE s = 'pending' AND n >= 1
+UNION ALL SELECT order_id, 'delivered_repeatedly', order_status, n, total_amount FROM j WHERE n >= 2
+"""
+
 ORDER_VERSION_AUDIT_SQL = """
 WITH d AS (
   SELECT order_id, customer_id, restaurant_id, order_item, order_date, order_time, order_status, total_amount,
