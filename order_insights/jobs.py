@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import approx, audits, cities, customers, demand, history, models, pay_runs, quality, refresh, restaurants, rider_load, riders, survival, tastes, text
 from .sources.schemas import TABLES
-from .streaming import feeds, order_streams
+from .streaming import feeds, late_orders, order_streams
 from .sources.tables import Tables, new_run_dir, shared_dir
 
 
@@ -468,6 +468,13 @@ def delivery_sla_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     return order_streams.read_sla(spark, out)
 
 
+def late_order_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "late_order_alerts", state_dir)
+    events = late_orders.late_order_events(feeds.order_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    late_orders.late_order_alerts(events, out, ck).awaitTermination()
+    return late_orders.read_alerts(spark, out)
+
+
 # learned models
 
 

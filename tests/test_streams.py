@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from order_insights.sources.schemas import SCHEMAS
 from order_insights.sources.tables import Tables
-from order_insights.streaming import feeds, order_streams
+from order_insights.streaming import feeds, late_orders, order_streams
 
 from .compare import assert_same_rows, duck
 
@@ -212,3 +212,42 @@ def test_sla_forgets_answered_orders_and_ignores_late_resends(spark, tmp_path):
         kept = spark.read.parquet(os.path.join(out, "orders", newest))
         assert {r.order_id for r in kept.collect()} <= {1, 5}
         assert kept.where(F.col("loaded_at") < F.lit(at(0, days=19))).count() == 0
+
+
+def test_late_order_alerts_in_batches_with_restart(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    t = Tables(spark, d)
+    order_dir, delivery_dir = str(tmp_path / "orders"), str(tmp_path / "deliveries")
+    _split_table(spark, t.orders, "loaded_at", order_dir, "orders", parts=4)
+    _split_table(spark, t.deliveries, "updated_at", delivery_dir, "deliveries", parts=2)  # this feed runs ahead
+    events = late_orders.late_order_events(
+        feeds.stream_parquet(spark, order_dir, SCHEMAS["food_orders"], max_files_per_trigger=1),
+        feeds.stream_parquet(spark, delivery_dir, SCHEMAS["food_deliveries"], max_files_per_trigger=1),
+    )
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _run(late_orders.late_order_alerts(events, out, ck))
+    _run(late_orders.late_order_alerts(events, out, ck))  # restart with nothing new
+    got = late_orders.read_alerts(spark, out).collect()
+    assert_same_rows(got, duck(d).execute(late_orders.LATE_ORDER_ALERTS_SQL).fetchall(), "alerts in batches")
+
+
+def test_each_late_order_alerts_once(spark, tmp_path):
+    """Rows made up for the test, one stream run per row."""
+    noon = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    at = lambda minutes: noon + dt.timedelta(minutes=minutes)
+    order = lambda o, minutes, status="Pending": {"order_id": o, "placed": {"loaded_at": at(minutes), "restaurant_id": 9}, "closed_at": at(minutes) if status == "Cancelled" else None, "orders": at(minutes)}
+    report = lambda o, minutes, done=True: {"order_id": o, "closed_at": at(minutes) if done else None, "deliveries": at(minutes)}
+    rows = [
+        report(1, -500), order(1, 0), order(2, 0), order(3, 1), order(4, 2), order(5, 3),
+        report(2, 60), report(3, 62), report(4, 63, done=False), order(5, 63, "Cancelled"),
+        order(3, 64), order(6, 65), report(None, 200), order(4, 200), order(7, 201),
+    ]  # 2 and 5 close at their last moment; 3 a minute late; 3 and 4 are sent again
+    schema = "order_id bigint, placed struct<loaded_at: timestamp, restaurant_id: bigint>, closed_at timestamp, orders timestamp, deliveries timestamp"
+    feed, out, ck = (str(tmp_path / part) for part in ("feed", "out", "ck"))
+    os.makedirs(feed)
+    alerts = []
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(feed)
+        _run(late_orders.late_order_alerts(spark.readStream.schema(schema).parquet(feed), out, ck))
+        alerts.append(sorted(r.order_id for r in late_orders.read_alerts(spark, out).collect()))
+    assert alerts[8] == [] and alerts[9] == alerts[12] == [3, 4] and alerts[13] == alerts[14] == [3, 4, 6]
