@@ -6,7 +6,6 @@ probabilities are their mean over all of its bytes. It is trained in numpy on a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from . import gru
 from .shared import few_of_each
 
-_LETTER = re.compile(r"[^\W\d_]")
 _EMPTY = 256  # stands for a place past a text's end
 UNKNOWN = "und"
 
@@ -107,9 +105,9 @@ def train(texts: list[bytes], labels: list[str], width: int = 8, steps: int = 25
     return model
 
 
-def sample(docs: DataFrame, per_language: int = 300, chars: int = 4000) -> tuple[list[bytes], list[str]]:
-    """A bounded sample to train on: for each language up to ``per_language`` documents, ``chars`` characters of each."""
-    usable = docs.where("lang is not null and text <> ''").select("doc_id", "lang", F.substring("text", 1, chars).alias("text"))
+def sample(docs: DataFrame, per_language: int = 300) -> tuple[list[bytes], list[str]]:
+    """A sample to train on: for each language the whole texts of up to ``per_language`` documents."""
+    usable = docs.where("lang is not null and text <> ''").select("doc_id", "lang", "text")
     rows = few_of_each(usable, "lang", per_language).orderBy("lang", "doc_id", "text").toPandas()
     return [t.encode() for t in rows["text"]], list(rows["lang"])
 
@@ -118,13 +116,13 @@ def identify(docs: DataFrame, model: LanguageModel | None, batch_bytes: int = 1
     """The language of each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred``, ``score``.
 
     Null texts and texts without a letter are ``und`` with score 0, as is everything without a model. Every byte of a
-    text counts, however long it is.
+    text counts, however long it is. Repeated rows get equal answers, and an empty table gives no rows.
     """
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = [t.as_py() for t in b.column(1)]
-            readable = [k for k, t in enumerate(texts) if model and t and _LETTER.search(t)]
+            readable = [k for k, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             part: list[int] = []
             size = 0

@@ -27,6 +27,7 @@ _WORD = re.compile(r"\w+")
 _TRIGRAMS = 4096
 _LENGTH, _STEP = 32, 16  # words in a window, and from one window to the next
 _SIDES = ("f", "b")
+_SHRINK = 3e-5
 
 
 def _trigram_rows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +150,10 @@ def _windows(numbers: list[list[int]], empty: int) -> tuple[np.ndarray, np.ndarr
 
 
 def train(texts: list[str], toxic: np.ndarray, share: float, width: int = 12, size: int = 12, steps: int = 240, lanes: int = 192, seed: int = 7) -> ToxicityModel:
-    """Fit the network to labelled texts; ``share`` is the share of toxic labels where the texts were drawn from."""
+    """Fit the network to labelled texts; ``share`` is the share of toxic labels where the texts were drawn from.
+
+    Input vectors shrink a little at each step, so that words of single documents don't decide.
+    """
     rng = np.random.default_rng(seed)
     words = [_WORD.findall(t.lower()) for t in texts]
     seen, in_toxic = Counter(), Counter()
@@ -199,6 +203,8 @@ def train(texts: list[str], toxic: np.ndarray, share: float, width: int = 12, si
         g["chars"] = gru.add_rows(rows, np.repeat(d_vectors[:-1] / counts[:, None], counts, axis=0), _TRIGRAMS)
         g["words"] = gru.add_rows(np.array([vocabulary.get(w, 0) for w in known]), d_vectors[:-1], len(p["words"]))
         g["words"][0] = 0
+        for inputs in ("words", "chars"):
+            g[inputs] += _SHRINK * p[inputs]
         adam.step(g, 1 - step / steps)
     scores = model.documents(texts)[0]
     there = np.isfinite(scores)
@@ -219,16 +225,15 @@ def _calibrated(scores: np.ndarray, toxic: np.ndarray, share: float) -> tuple[fl
     return float(w[0]), float(w[1])
 
 
-def sample(docs: DataFrame, labels: DataFrame, per_label: int = 1000, chars: int = 10_000) -> tuple[list[str], np.ndarray, float]:
-    """A bounded sample to train on: up to ``per_label`` labelled documents of each kind, ``chars`` characters of each.
+def sample(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> tuple[list[str], np.ndarray, float]:
+    """A sample to train on: the whole texts of up to ``per_label`` labelled documents of each kind.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; others are left out). Also returns the share of toxic labels.
     """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     chosen = few_of_each(usable, "toxic", per_label)
-    texts = docs.select("doc_id", F.substring("text", 1, chars).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").where("text <> ''").orderBy("doc_id", "text").toPandas()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text <> ''").orderBy("doc_id", "text").toPandas()
     return list(rows["text"]), rows["toxic"].to_numpy() == 1, counts.get(1, 0) / max(1, sum(counts.values()))
 
 

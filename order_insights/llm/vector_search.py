@@ -39,21 +39,19 @@ class SortedLists:
         waiting = self.ids != own
         best, scores = np.empty(0, np.int64), np.empty(0, self.values.dtype)
         depth, step = 0, max(k, 32)
-        left = int(waiting.sum())
-        while depth < n and 0 < len(used) * step < 8 * left:  # beyond, scoring the last few costs less than walking on
+        while depth < n and len(used):
             to = min(n, depth + step)
             met = np.zeros(n, dtype=bool)
             met[self._order[used[rising], n - to : n - depth]] = True
             met[self._order[used[~rising], depth:to]] = True
             new = np.flatnonzero(met & waiting)
             waiting[new] = False
-            left -= len(new)
             best, scores = _first(np.r_[best, self.ids[new]], np.r_[scores, self.values[new] @ query], k)
             bound = self._sorted[used, np.where(rising, n - to, to - 1)] @ weights
             if len(best) == k and scores[-1] > bound:
                 return best, scores
             depth, step = to, 2 * step
-        rest = np.flatnonzero(waiting)
+        rest = np.flatnonzero(waiting)  # none, but for a query of zeros, which has no list to walk
         return _first(np.r_[best, self.ids[rest]], np.r_[scores, self.values[rest] @ query], k)
 
 
@@ -107,13 +105,16 @@ def _search(k: int):
     return found
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: int = 256, block_rows: int = 8192) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: int = 256, block_rows: int | None = None) -> DataFrame:
     """The ``k`` vectors with the greatest integer inner product for each query, its own id left out.
 
     Both tables have ``vec_id`` and ``embedding``. Components count as floor(factor * x); a shorter vector ends in
     zeros. Rows without an id or a vector, or with a null or non-finite component, take no part. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to the smaller id, and a query with fewer than ``k``
-    others gets them all. Each block of about ``block_rows`` vectors meets every query once.
+    others gets them all. Without vectors or queries there are no rows.
+
+    Each block of about ``block_rows`` vectors meets every query once. By default a 64th of the table is a block, but 8,192
+    vectors at least and 131,072 at most, so that queries are copied to few blocks and a block's lists fit a task's memory.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -121,7 +122,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: int = 256,
             "vec_id is not null and vector is not null"
         )
 
-    blocks = max(1, -(-vectors.count() // block_rows))
+    n = vectors.count()
+    blocks = max(1, -(-n // (block_rows or min(131_072, max(8192, n // 64)))))
     dealt = usable(vectors).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     asked = usable(queries).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     order = ["block", "query", "vec_id", "vector"]
