@@ -1,11 +1,12 @@
 """An adaptive range coder for token ids that codes many independent blocks side by side.
 
-Three contexts each predict one id: the two ids before, the one before, and the block so far. How often each context's
-predictions came true, by how sure it was, sets its chance; the chances are mixed, so that contexts with the same id in
-mind add up. The coder narrows its range to the id predicted, or to the rest and then to the id itself.
+Three models predict the next id of a block. Order 2 and order 1 each name one id: what followed the last two ids, and the
+last one, before. How often such guesses came true, by how sure they were, sets their chances. Order 0 gives every id met
+so far a chance by how often it came. The orders' chances are mixed into one range: first those of the two guesses, then
+the rest for order 0, part of which is kept for ids not met yet. The coder narrows its range to the part of the id that came.
 
-A block starts with an empty model, so blocks need no other to be read. All blocks of a call advance together, one id a
-step, as numpy lanes.
+A block starts with empty models, so blocks need no other to be read. Ids are numbered within a block as they first appear,
+which keeps the models small. All blocks of a call advance together, one id a step, as numpy lanes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import numpy as np
 _TOTAL = 16  # bits of a chance
 _LOW = np.uint64((1 << 32) - 1)
 _SLOTS = 11  # bits of a context's slot
-_SURE = 7  # greatest confidence of a prediction
+_SURE = 7  # greatest confidence of a guess
+_GROUP = 5  # bits of an id's place in its group of counts
 IDS = 1 << _TOTAL  # ids must be below this
 
 
@@ -23,49 +25,81 @@ def _u(x: int) -> np.uint64:
     return np.uint64(x)
 
 
-class _Model:
-    """Predictions of all lanes. ``predict`` gives candidates and their chances, ``learn`` takes the ids that came."""
+class _Guesses:
+    """What order 2 and order 1 expect in each lane. ``predict`` gives ids and chances, ``learn`` takes what came."""
 
     def __init__(self, lanes: int) -> None:
         self.lane = np.arange(lanes)
         self.base = self.lane << _SLOTS
-        self.ids = [np.zeros(lanes << _SLOTS, np.int32), np.zeros(lanes << _SLOTS, np.int32), np.zeros(lanes, np.int32)]
-        self.sure = [np.zeros(len(x), np.uint8) for x in self.ids]
-        self.true = np.full((3, lanes * (_SURE + 1)), 1 << 14, np.int32)  # chance that a prediction comes true
+        self.said = np.zeros((2, lanes << _SLOTS), np.int32)
+        self.sure = np.zeros((2, lanes << _SLOTS), np.int8)
+        self.true = np.full((2, lanes * (_SURE + 1)), 1 << 13, np.int64)  # chance that a guess comes true
         self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
 
     def predict(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
         one, two = self.before
         mask = (1 << _SLOTS) - 1
-        self.at = [self.base + ((two * 40503 + one * 2654435761 >> 12) & mask), self.base + ((one * 2654435761 >> 12) & mask), self.lane]
-        self.said = [x[a] for x, a in zip(self.ids, self.at, strict=True)]
-        self.state = [s[a] for s, a in zip(self.sure, self.at, strict=True)]
+        self.at = [self.base + ((two * 40503 + one * 2654435761 >> 12) & mask), self.base + (one & mask)]
+        self.now = [x[a] for x, a in zip(self.said, self.at, strict=True)]
+        self.state = [x[a] for x, a in zip(self.sure, self.at, strict=True)]
         self.row = [self.lane * (_SURE + 1) + s for s in self.state]
-        left = np.full(len(self.lane), (1 << _TOTAL) - 1, np.int64)
-        shares = []
-        for t, row in zip(self.true, self.row, strict=True):
-            share = left * t[row] >> _TOTAL
-            shares.append(share)
-            left = left - share
-        a, b, c = self.said
-        same = b == a
-        shares[0] += shares[1] * same
-        shares[1] *= ~same
-        for k, other in ((0, a), (1, b)):
-            same = (c == other) & (shares[2] > 0) & (shares[k] > 0)
-            shares[k] += shares[2] * same
-            shares[2] *= ~same
-        return self.said, shares
+        chances = [t[row] * (s > 0) for t, row, s in zip(self.true, self.row, self.state, strict=True)]
+        second = ((1 << _TOTAL) - 1 - chances[0]) * chances[1] >> _TOTAL
+        same = self.now[0] == self.now[1]
+        return self.now, [chances[0] + second * (same & (chances[0] > 0)), second * ~(same & (chances[0] > 0))]
 
     def learn(self, ids: np.ndarray) -> None:
-        for k in range(3):
-            right = self.said[k] == ids
-            t = self.true[k]
-            t[self.row[k]] += np.where(right, 64000 - t[self.row[k]], 300 - t[self.row[k]]) >> 4
-            state = self.state[k].astype(np.int16)
-            self.ids[k][self.at[k]] = np.where(right | (state > 1), self.said[k], ids)
+        for k in range(2):
+            right, state = self.now[k] == ids, self.state[k]
+            chance = self.true[k][self.row[k]]
+            self.true[k][self.row[k]] = chance + (np.where(right, 64000, 300) - chance >> 4)
+            self.said[k][self.at[k]] = np.where(right | (state > 1), self.now[k], ids)
             self.sure[k][self.at[k]] = np.where(right, np.minimum(state + 1, _SURE), np.where(state > 1, state >> 1, 1))
-        self.before = ids.astype(np.int64), self.before[0]
+        self.before = ids, self.before[0]
+
+
+class _Counts:
+    """How often each id came in each lane, in groups, so that sums up to an id take two short steps."""
+
+    def __init__(self, lanes: int, ids: int) -> None:
+        self.groups = (ids >> _GROUP) + 1
+        self.lane = np.arange(lanes)
+        self.base = self.lane * self.groups
+        self.single = np.zeros((lanes * self.groups, 1 << _GROUP), np.int32)
+        self.group = np.zeros(lanes * self.groups, np.int32)
+        self.used = 1  # groups that any lane's ids have reached
+
+    def _upto(self) -> np.ndarray:
+        return np.cumsum(self.group.reshape(-1, self.groups)[:, : self.used], axis=1, dtype=np.int32)
+
+    def _within(self, g: np.ndarray, upto: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of each lane's group ``g``, their running sums, and the counts before the group."""
+        row = self.base + g
+        near = self.single.take(row, axis=0)
+        return near, np.cumsum(near, axis=1, dtype=np.int32), upto.take(self.lane * self.used + g) - self.group.take(row)
+
+    def part(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts before each lane's id, and its own."""
+        g, place = ids >> _GROUP, (self.lane << _GROUP) + (ids & (1 << _GROUP) - 1)
+        near, sums, before = self._within(np.minimum(g, self.used - 1), self._upto())
+        own = near.take(place)
+        return before + sums.take(place) - own, own
+
+    def find(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id whose part of the counts holds each lane's place, the counts before it, and its own."""
+        upto = self._upto()
+        g = np.minimum((upto <= places[:, None]).sum(axis=1), self.used - 1)
+        near, sums, before = self._within(g, upto)
+        within = np.minimum((sums <= (places - before)[:, None]).sum(axis=1), (1 << _GROUP) - 1)
+        place = (self.lane << _GROUP) + within
+        own = near.take(place)
+        return (g << _GROUP) + within, before + sums.take(place) - own, own
+
+    def add(self, ids: np.ndarray) -> None:
+        row = self.base + (ids >> _GROUP)
+        self.single[row, ids & (1 << _GROUP) - 1] += 1
+        self.group[row] += 1
+        self.used = max(self.used, (int(ids.max()) >> _GROUP) + 1)
 
 
 class _Range:
@@ -74,8 +108,9 @@ class _Range:
     def __init__(self, lanes: int) -> None:
         self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 48, np.uint64)
 
-    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
-        unit = self.width >> _u(_TOTAL)
+    def narrow(self, start: np.ndarray, size: np.ndarray, total: np.ndarray | None = None) -> None:
+        """Keep the part from ``start`` of ``total`` equal shares, 65,536 by default."""
+        unit = self.width >> _u(_TOTAL) if total is None else self.width // total.astype(np.uint64)
         self.low += unit * start.astype(np.uint64)
         self.width = unit * size.astype(np.uint64)
 
@@ -95,30 +130,31 @@ class _Range:
         self.width[lanes] <<= _u(16)
 
 
-def _interval(said: list[np.ndarray], shares: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and size of each lane's part of the range, and which lanes' ids nobody predicted."""
-    first = (said[0] == ids) & (shares[0] > 0)
-    second = (said[1] == ids) & (shares[1] > 0) & ~first
-    third = (said[2] == ids) & (shares[2] > 0) & ~first & ~second
-    ends = np.cumsum(shares, axis=0)
-    start = np.where(first, 0, np.where(second, ends[0], np.where(third, ends[1], ends[2])))
-    size = np.where(first, shares[0], np.where(second, shares[1], np.where(third, shares[2], (1 << _TOTAL) - ends[2])))
-    return start, size, ~(first | second | third)
+def _numbered(ids: np.ndarray) -> np.ndarray:
+    """Each id as the number of different ones that appeared before it first did."""
+    _, first, which = np.unique(ids, return_index=True, return_inverse=True)
+    number = np.empty(len(first), np.int64)
+    number[np.argsort(first)] = np.arange(len(first))
+    return number[which]
 
 
 def encode(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code each block of ids by itself."""
+    """Code each block of ids by itself. A block can have up to 32,767 ids."""
     order = sorted(range(len(blocks)), key=lambda k: -len(blocks[k]))
     sizes = np.array([len(blocks[k]) for k in order], np.int64)
     if not len(sizes) or not sizes[0]:
         return [b""] * len(blocks)
-    ids = np.zeros((sizes[0], len(order)), np.int32)
+    if any(len(b) and (b.min() < 0 or b.max() >= IDS) for b in blocks):
+        raise ValueError(f"ids must be from 0 to {IDS - 1}")
+    if sizes[0] >= IDS // 2:
+        raise ValueError(f"a block can have up to {IDS // 2 - 1} ids")
+    ids, numbers = np.zeros((2, sizes[0], len(order)), np.int64)
     for lane, k in enumerate(order):
         ids[: sizes[lane], lane] = blocks[k]
-    if ids.min() < 0 or ids.max() >= IDS:
-        raise ValueError(f"ids must be from 0 to {IDS - 1}")
-    model, r = _Model(len(order)), _Range(len(order))
-    out = np.empty((len(order), 2 * sizes[0] + 8), "<u2")
+        numbers[: sizes[lane], lane] = _numbered(blocks[k])
+    guesses, counts, r = _Guesses(len(order)), _Counts(len(order), int(numbers.max())), _Range(len(order))
+    met = np.zeros(len(order), np.int64)  # different ids so far
+    out = np.empty((len(order), 3 * sizes[0] + 8), "<u2")
     at = np.zeros(len(order), np.int64)
 
     def emit(lanes: np.ndarray) -> None:
@@ -126,18 +162,30 @@ def encode(blocks: list[np.ndarray]) -> list[bytes]:
         at[lanes] += 1
         r.shift(lanes)
 
-    for t in range(sizes[0]):
-        on = sizes > t
-        start, size, missed = _interval(*model.predict(), ids[t])
-        r.narrow(np.where(on, start, 0), np.where(on, size, 1 << _TOTAL))
+    def settle() -> None:
         while len(lanes := r.due()):
             emit(lanes)
-        missed &= on
-        if missed.any():
-            r.narrow(np.where(missed, ids[t], 0), np.where(missed, 1, 1 << _TOTAL))
-            while len(lanes := r.due()):
-                emit(lanes)
-        model.learn(ids[t])
+
+    for t in range(sizes[0]):
+        on, now = sizes > t, numbers[t]
+        said, chances = guesses.predict()
+        first = (said[0] == now) & (chances[0] > 0)
+        second = (said[1] == now) & (chances[1] > 0) & ~first
+        both = chances[0] + chances[1]
+        start = np.where(first, 0, np.where(second, chances[0], both))
+        size = np.where(first, chances[0], np.where(second, chances[1], (1 << _TOTAL) - both))
+        r.narrow(np.where(on, start, 0), np.where(on, size, 1 << _TOTAL))
+        missed, new = on & ~(first | second), now == met
+        before, own = counts.part(now)
+        start, size = np.where(new, t, before), np.where(new, met + 1, own)
+        r.narrow(np.where(missed, start, 0), np.where(missed, size, 1), np.where(missed, t + met + 1, 1))
+        settle()
+        if (new & missed).any():
+            r.narrow(np.where(new & missed, ids[t], 0), np.where(new & missed, 1, 1 << _TOTAL))
+            settle()
+        met += new
+        guesses.learn(now)
+        counts.add(now)
     for _ in range(3):
         emit(np.arange(len(order)))
     coded = [b""] * len(blocks)
@@ -155,15 +203,18 @@ def decode(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     words = np.zeros((len(order), max(len(c) for c in coded) // 2 + 4), "<u2")
     for lane, k in enumerate(order):
         words[lane, : len(coded[k]) // 2] = np.frombuffer(coded[k], "<u2")
-    model, r = _Model(len(order)), _Range(len(order))
+    lane = np.arange(len(order))
+    guesses, counts, r = _Guesses(len(order)), _Counts(len(order), int(lengths[0])), _Range(len(order))
+    met = np.zeros(len(order), np.int64)
+    known = np.zeros((len(order), lengths[0] + 1), np.int32)  # ids by their numbers
     code = (words[:, 0].astype(np.uint64) << _u(32)) | (words[:, 1].astype(np.uint64) << _u(16)) | words[:, 2].astype(np.uint64)
     at = np.full(len(order), 3)
     ids = np.zeros((lengths[0], len(order)), np.int32)
 
-    def value() -> np.ndarray:
-        return np.minimum((code - r.low) // (r.width >> _u(_TOTAL)), _u((1 << _TOTAL) - 1)).astype(np.int64)
+    def place(unit: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+        return np.minimum(((code - r.low) // unit).astype(np.int64), total - 1)
 
-    def take() -> None:
+    def settle() -> None:
         while len(lanes := r.due()):
             r.shift(lanes)
             code[lanes] = (code[lanes] & _LOW) << _u(16) | words[lanes, np.minimum(at[lanes], words.shape[1] - 1)]
@@ -171,24 +222,31 @@ def decode(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
 
     for t in range(lengths[0]):
         on = lengths > t
-        said, shares = model.predict()
-        ends = np.cumsum(shares, axis=0)
-        v = value()
-        which = (v >= ends).sum(axis=0)
-        starts, bounds = np.vstack([np.zeros_like(ends[:1]), ends]), np.vstack([ends, np.full_like(ends[:1], 1 << _TOTAL)])
-        lane = model.lane
-        start = starts[which, lane]
-        r.narrow(np.where(on, start, 0), np.where(on, bounds[which, lane] - start, 1 << _TOTAL))
-        take()
-        now = np.vstack([*said, said[0]])[which, lane]
-        missed = (which == 3) & on
-        if missed.any():
-            now = np.where(missed, value(), now)
-            r.narrow(np.where(missed, now, 0), np.where(missed, 1, 1 << _TOTAL))
-            take()
-        ids[t] = np.where(on, now, 0)
-        model.learn(ids[t])
+        said, chances = guesses.predict()
+        both = chances[0] + chances[1]
+        v = place(r.width >> _u(_TOTAL), 1 << _TOTAL)
+        first, missed = v < chances[0], (v >= both) & on
+        start = np.where(first, 0, np.where(missed, both, chances[0]))
+        size = np.where(first, chances[0], np.where(missed, (1 << _TOTAL) - both, chances[1]))
+        r.narrow(np.where(on, start, 0), np.where(on, size, 1 << _TOTAL))
+        total = np.where(missed, t + met + 1, 1)
+        v = place(r.width // total.astype(np.uint64), total)
+        new = missed & (v >= t)
+        found, before, own = counts.find(v)
+        now = np.where(missed, np.where(new, met, found), np.where(first, said[0], said[1]))
+        now = np.where(on, now, 0)
+        r.narrow(np.where(missed, np.where(new, t, before), 0), np.where(missed, np.where(new, met + 1, own), 1), total)
+        settle()
+        if new.any():
+            v = place(r.width >> _u(_TOTAL), 1 << _TOTAL)
+            known[lane[new], met[new]] = v[new]
+            r.narrow(np.where(new, v, 0), np.where(new, 1, 1 << _TOTAL))
+            settle()
+        met += new
+        ids[t] = known[lane, now]
+        guesses.learn(now)
+        counts.add(now)
     out = [np.empty(0, np.int32)] * len(coded)
-    for lane, k in enumerate(order):
-        out[k] = ids[: lengths[lane], lane].copy()
+    for column, k in enumerate(order):
+        out[k] = ids[: lengths[column], column].copy()
     return out

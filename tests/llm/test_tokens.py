@@ -1,7 +1,7 @@
 import os
 import random
 from array import array
-from zlib import crc32
+from zlib import compress, crc32
 
 import numpy as np
 import pytest
@@ -85,6 +85,15 @@ def test_range_coder_round_trip():
         range_coder.encode([np.array([65536])])
 
 
+def test_coded_ids_take_less_room_than_zlib():
+    r = random.Random(8)
+    words = [r.randrange(50_000) for _ in range(400)]
+    blocks = [np.array(r.choices(words, [1 / (k + 1) for k in range(400)], k=2048)) for _ in range(6)]
+    coded = range_coder.encode(blocks)
+    assert all((a == b).all() for a, b in zip(range_coder.decode(coded, [2048] * 6), blocks, strict=True))
+    assert sum(map(len, coded)) < 0.9 * sum(len(compress(b.astype("<u2").tobytes(), 9)) for b in blocks)
+
+
 def test_token_files_hold_all_documents_in_order(spark, tmp_path):
     docs = _docs(spark, _texts(50)).where("doc_id is not null").dropDuplicates(["doc_id"])
     token_files.write(docs.repartition(5), str(tmp_path / "t"), _tokenizer("byte_bpe_50k.json"), end_id=0, segment_ids=500)
