@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from order_insights.llm import components, exact_copies, near_copies
@@ -26,6 +27,24 @@ def test_exact_copies(spark):
     assert exact_copies.exact_copies(spark, _docs(spark).limit(0)).count() == 0
 
 
+def test_texts_with_equal_keys_are_told_apart(spark):
+    plain = exact_copies.exact_copies(spark, _docs(spark)).collect()
+    collided = exact_copies.exact_copies(spark, _docs(spark), key=lambda text: F.length(text).cast("bigint") % 2).collect()
+    assert sorted(map(repr, plain)) == sorted(map(repr, collided))
+    index = exact_copies.build_index(spark, _docs(spark), key=lambda text: F.lit(5).cast("bigint"))
+    assert sorted(r.chain for r in index.collect()) == list(range(6)) and index.select("bucket").distinct().count() == 1
+
+
+def test_copies_equal_a_plain_grouping(spark):
+    r = random.Random(9)
+    texts = [" ".join(r.choices(["a", "b", "c"], k=r.randint(0, 4))) + r.choice(["", " ", "\n\n"]) for _ in range(400)]
+    groups = {}
+    for i, t in enumerate(texts):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", t), []).append(i)
+    out = exact_copies.exact_copies(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), bucket_entries=3).collect()
+    assert {x.doc_id: (x.keep_id, x.group_size) for x in out} == {i: (min(g), len(g)) for g in groups.values() for i in g}
+
+
 def test_directory_splits_overfull_buckets(spark):
     keys = spark.range(4000).selectExpr("xxhash64(id) as key")
     buckets = keys.withColumn("cell", exact_copies._cell(keys["key"])).join(exact_copies.directory(keys, 100), "cell").groupBy("bucket", "depth").count().collect()
