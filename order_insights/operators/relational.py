@@ -74,7 +74,7 @@ def earliest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
 
 
 def _one_per_key(df: DataFrame, key: str, version_col: str, pick) -> DataFrame:
-    # A hash aggregate over a struct led by the version: the map-side partial
+    # An aggregate over a struct led by the version: the map-side partial
     # step reduces a hot key to one row per task before the shuffle, which a
     # row_number window over the key could not do.
     others = [c for c in df.columns if c not in (key, version_col)]

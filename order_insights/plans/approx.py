@@ -3,11 +3,8 @@
 These trade exactness for a bounded, mergeable aggregation state: each task
 keeps a small sketch per group, and only sketches cross the network.
 
-- Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which keep
-  exact coupon lists while a group is small and switch to a fixed-size
-  register array as it grows. Per restaurant, small counts must be exact, so
-  restaurants whose estimate is small are recounted exactly from their own
-  rows only.
+- Distinct customers per month use HyperLogLog sketches (``hll_sketch_agg``).
+  Per restaurant small counts must be exact, so all of those are counted.
 - Quantiles use Greenwald-Khanna summaries (``percentile_approx``).
 - Heavy hitters count each dish exactly with a map-side partial aggregate and
   keep the top ones with a distributed top-k (per-partition heaps merged).
@@ -23,6 +20,7 @@ from ..operators.deliveries import delivery_pairs, minutes
 
 # Sketch size (log2 of registers): 2^16 gives about 0.4% relative standard error, well inside a 2% bound.
 MONTH_LG_K = 16
+# A tenth of this puts the 0.99 quantile of some cities more than 5% off: the tail is thin.
 QUANTILE_ACCURACY = 10_000
 
 

@@ -7,8 +7,7 @@ the newest version only for the touched keys, and writes the next snapshot.
 The split is a semi and an anti join on the incoming keys: when the batch is
 small, adaptive execution broadcasts its keys and the stored table is only
 scanned and written, never shuffled; only touched keys meet in an aggregate.
-A batch large next to the table is instead unioned with it and re-picked in
-one aggregate. A snapshot counts once its write has committed
+A snapshot counts once its write has committed
 (Spark writes ``_SUCCESS`` last), so a run stopped half-way leaves the table
 as it was and a rerun produces the same content. Because the newest version
 wins by its version column, applying batches in any order or more than once
