@@ -26,6 +26,7 @@ from ..sources.schemas import ORDERS, SCHEMAS
 from ..sources.version_log import PART, VersionLog, replace_parts
 
 _HISTORY_COLUMNS = SCHEMAS[ORDERS].names[:-1]
+_HISTORY_SCHEMA = T.StructType([*SCHEMAS[ORDERS].fields[:-1], *[T.StructField(c, T.TimestampType()) for c in ("valid_from", "valid_to")]])
 
 
 def order_states(orders: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def update_order_history(spark: SparkSession, batch: DataFrame, table_dir: str,
 
 def read_order_history(spark: SparkSession, table_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The stored history, or only the states that held at the moment ``as_of``."""
-    states = spark.read.parquet(os.path.join(table_dir, "states")).select(*_HISTORY_COLUMNS, "valid_from", "valid_to")
+    states = spark.read.schema(_HISTORY_SCHEMA).parquet(os.path.join(table_dir, "states")).select(*_HISTORY_SCHEMA.names)
     if as_of is None:
         return states
     return states.where((F.col("valid_from") <= F.lit(as_of)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(as_of))))

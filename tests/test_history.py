@@ -168,3 +168,9 @@ def test_state_of_the_batch_before_takes_the_same_work_each_time(spark, tmp_path
     calls.clear()
     state.read_all("open", SCHEMAS[ORDERS])
     assert len(calls) == 2
+
+
+def test_tables_without_orders_are_empty(spark, tmp_path):
+    for update, read in ((history.update_order_history, history.read_order_history), (history.update_daily_sales, history.read_daily_sales)):
+        update(spark, _orders(spark, []), str(tmp_path / update.__name__))
+        assert read(spark, str(tmp_path / update.__name__)).count() == 0
