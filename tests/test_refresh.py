@@ -44,3 +44,10 @@ def test_clock_text_reads_back(spark):
     rows = spark.createDataFrame([(t,) for t in given], "t string")
     got = [r[0] for r in rows.select(clock_text(clock_interval("t"))).collect()]
     assert got == ["09:05:00", "23:59:59.000001", "24:00:00", "00:00:00.500000", "10:00:10", None, None]
+
+
+def test_integrity_checks_do_not_shuffle_whole_rows(spark, data_root):
+    tables = Tables(spark, os.path.join(data_root, "odd"))
+    for table, column, rule, violating_rows in quality.integrity_checks({t: tables[t] for t in TABLES}):
+        plan = violating_rows()._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan, (table, column, rule)
