@@ -30,6 +30,7 @@ def dish_recommendations(
     favourites: int = 3,
     neighbours: int = 40,
     prior: float = 20.0,
+    customers_a_task: int = 5_000,
 ) -> DataFrame:
     """The ``k`` dishes each customer is most likely to order next among those they haven't had.
 
@@ -45,6 +46,7 @@ def dish_recommendations(
     counts = known.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("knows"))
     people, most = counts.agg(F.count(F.lit(1)), F.coalesce(F.max("knows"), F.lit(0))).first()
     popular = known.groupBy("dish").agg(F.sum("n").alias("rows"), (F.count(F.lit(1)) / F.lit(float(people or 1))).alias("share"))
+    popular = stored(popular, "popular-dishes")
 
     liked = _first(known, "customer_id", [F.desc("n"), "dish"], favourites).select("customer_id", F.col("dish").alias("favourite"))
     fans = liked.groupBy("favourite").agg(F.count(F.lit(1)).alias("fans"))
@@ -52,6 +54,7 @@ def dish_recommendations(
     shares = together.groupBy("favourite", "dish").agg(F.count(F.lit(1)).alias("both")).join(fans, "favourite")
     shares = shares.withColumn("lean", F.col("both") / (F.col("fans") + prior))
     near = _first(shares, "favourite", [F.desc("lean"), "dish"], neighbours).select("favourite", "dish", "lean")
+    near = stored(near, "dishes-by-favourite")
 
     # Only as many of the most popular dishes get a place as one customer knows at most, plus k.
     by_rows = [F.desc("rows"), F.col("dish")]
@@ -60,6 +63,8 @@ def dish_recommendations(
     leaning = liked.join(fans, "favourite").groupBy("customer_id").agg(F.sum(prior / (F.col("fans") + prior)).alias("open"))
 
     offers = filling.select("customer_id", "dish", F.lit(0.0).alias("lean")).union(liked.join(near, "favourite").select("customer_id", "dish", "lean"))
+    # A customer gets many offers, so tasks are dealt a fixed number of customers, however many there are.
+    offers = offers.repartition(people // customers_a_task + 1, "customer_id")
     offers = offers.groupBy("customer_id", "dish").agg(F.sum("lean").alias("lean"))
     new = offers.join(known.select("customer_id", "dish"), ["customer_id", "dish"], "left_anti")
     scored = new.join(popular, "dish").join(leaning, "customer_id").withColumn("score", F.col("lean") + F.col("open") * F.col("share"))

@@ -44,6 +44,14 @@ def test_everyone_gets_as_many_new_dishes_as_there_are(spark, data_root):
         assert not known[c] & {d for _, d in picks} and len({d for _, d in picks}) == len(picks)
 
 
+def test_each_task_gets_a_fixed_number_of_customers(spark):
+    day = dt.date(2024, 1, 1)
+    orders = _eaten(spark, [(c, x, day) for c in range(60) for x in ("tea", "cake", "pie", f"soup {c % 7}")])
+    few = tastes.dish_recommendations(orders, customers_a_task=10)
+    assert ", 7), REPARTITION_BY_NUM" in few._jdf.queryExecution().executedPlan().toString()
+    assert sorted(few.collect()) == sorted(tastes.dish_recommendations(orders).collect())
+
+
 @pytest.mark.parametrize("least", ["0.25", "0.3"])
 def test_dish_sets_equal_all_combinations(spark, least):
     menu = ["a", "b", "c", "d", "e"]
