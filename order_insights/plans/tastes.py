@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,21 +75,68 @@ def dish_recommendations(
     return best.select("customer_id", "recommendation_rank", "dish")
 
 
+def _customer_bits(dishes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns customers' lists of dish numbers into blocks: a row of bits per dish, a bit per customer."""
+    most = max(8, (1 << 25) // max(dishes, 1))  # customers in a block, so that one needs up to 32 MB before packing
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, most):
+                lists = batch.column(0).slice(at, most)
+                has = np.zeros((dishes, len(lists)), bool)
+                has[lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())] = True
+                yield pa.RecordBatch.from_pydict({"bits": [np.packbits(has, axis=1).tobytes()]})
+
+    return blocks
+
+
+def _count_larger_sets(dishes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts a block's customers for each set made of a family's common dishes and two of its last ones."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bits, families in zip(batch.column(0), batch.column(1), strict=True):
+                has = np.frombuffer(bits.as_py(), np.uint8).reshape(dishes, -1)
+                for family in families.as_py():
+                    common, lasts = family["common"], np.array(family["lasts"])
+                    ends = has[lasts] & np.bitwise_and.reduce(has[common], axis=0) if common else has[lasts]
+                    places, customers = [], []
+                    for k in range(len(lasts) - 1):
+                        n = np.bitwise_count(ends[k + 1 :] & ends[k]).sum(axis=1, dtype=np.int64)
+                        places += [[*common, lasts[k], x] for x in lasts[k + 1 :][n > 0]]
+                        customers.append(n[n > 0])
+                    yield pa.RecordBatch.from_pydict({"places": pa.array(places, pa.list_(pa.int32())), "customers": np.concatenate(customers)})
+
+    return counts
+
+
 def dishes_ordered_together(orders: DataFrame, min_support: Decimal | str = "0.02") -> DataFrame:
     """Sets of two or more dishes that at least a share ``min_support`` of customers ordered, at any time each.
 
     Returns ``dishes`` in order, ``customers``, ``support`` and ``lift``: how much more often customers order the set than
     if they chose its dishes independently.
+
+    Sets grow by one dish a step. Two sets that enough customers order and that differ in their last dish only make a
+    larger one, whose customers are counted on bits: each task holds blocks of customers, a bit for each and dish.
     """
-    share = Decimal(min_support)
-    baskets = dishes_by_customer(orders).groupBy("customer_id").agg(F.collect_list("dish").alias("items"))
-    people = baskets.count()
-    # The search takes its limit as a double; half a customer less keeps sets that lie exactly on it.
-    search = FPGrowth(minSupport=max(0.0, (float(share) * people - 0.5) / max(people, 1)))
-    sets = search.fit(baskets).freqItemsets.where(F.col("freq") >= F.lit(share * people)).select(F.array_sort("items").alias("dishes"), F.col("freq").alias("customers"))
-    single = sets.where(F.size("dishes") == 1).select(F.col("dishes")[0].alias("dish"), (F.col("customers") / people).alias("alone"))
-    several = sets.where(F.size("dishes") > 1)
-    chance = several.select("dishes", "customers", F.explode("dishes").alias("dish")).join(single, "dish")
-    return chance.groupBy("dishes", "customers").agg(F.product("alone").alias("chance")).select(
-        "dishes", "customers", (F.col("customers") / people).alias("support"), (F.col("customers") / people / F.col("chance")).alias("lift")
-    )
+    known = stored(dishes_by_customer(orders).select("customer_id", "dish"), "dishes-by-customer")
+    people = known.groupBy("customer_id").agg(F.count(F.lit(1))).count()
+    enough = F.col("customers") >= F.lit(Decimal(min_support) * people)
+    single = known.groupBy("dish").agg(F.count(F.lit(1)).alias("customers")).where(enough)
+    single = stored(single.withColumn("place", F.row_number().over(Window.orderBy("dish")) - 1), "dishes-by-place")
+    dishes = single.count()
+    lists = known.join(single, "dish").groupBy("customer_id").agg(F.collect_list("place").alias("places")).select("places")
+    blocks = stored(lists.mapInArrow(_customer_bits(dishes), "bits binary"), "customer-bits")
+
+    sets, found = single.select(F.array("place").alias("places"), "customers"), []
+    while not found or not sets.isEmpty():
+        families = sets.groupBy(F.expr("slice(places, 1, size(places) - 1)").alias("common")).agg(F.array_sort(F.collect_list(F.element_at("places", -1))).alias("lasts"))
+        shares = families.where(F.size("lasts") > 1).groupBy(F.pmod(F.hash("common"), F.lit(sets.count() // 10_000 + 1))).agg(F.collect_list(F.struct("common", "lasts")).alias("families"))
+        counts = blocks.crossJoin(shares.select("families")).mapInArrow(_count_larger_sets(dishes), "places array<int>, customers bigint")
+        sets = stored(counts.groupBy("places").agg(F.sum("customers").alias("customers")).where(enough), "dish-sets")
+        found.append(sets)
+
+    alone = single.select("place", "dish", (F.col("customers") / people).alias("alone"))
+    several = reduce(DataFrame.union, found).select("places", "customers", F.explode("places").alias("place")).join(alone, "place")
+    listed = several.groupBy("places", "customers").agg(F.array_sort(F.collect_list("dish")).alias("dishes"), F.product("alone").alias("chance"))
+    return listed.select("dishes", "customers", (F.col("customers") / people).alias("support"), (F.col("customers") / people / F.col("chance")).alias("lift"))

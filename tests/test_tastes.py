@@ -68,6 +68,13 @@ def test_dish_sets_equal_all_combinations(spark, least):
         assert r.support == r.customers / 20 and abs(r.lift - r.support / chance) < 1e-9
 
 
+def test_dish_sets_do_not_read_the_orders_again(spark):
+    orders = _eaten(spark, [(c, x, dt.date(2024, 1, 1)) for c in range(20) for x in ("tea", "cake", "pie")])
+    found = tastes.dishes_ordered_together(orders)
+    assert found.inputFiles() and found.count() == 4
+    assert tastes.dishes_ordered_together(orders.limit(0)).count() == 0
+
+
 def test_orders_on_hand(spark):
     day = dt.date(2024, 5, 1)
     spans = {1: ("12:00", "12:30"), 2: ("12:10", "12:40"), 3: ("12:30", "12:50"), 4: ("23:50", "00:10"), 5: ("09:00", "09:00"), 6: ("oops", "10:00")}
