@@ -51,3 +51,15 @@ def test_integrity_checks_do_not_shuffle_whole_rows(spark, data_root):
     for table, column, rule, violating_rows in quality.integrity_checks({t: tables[t] for t in TABLES}):
         plan = violating_rows()._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" not in plan, (table, column, rule)
+
+
+def test_reports_read_delivery_times_as_stored_text(spark, data_root, tmp_path, monkeypatch):
+    plans = []
+
+    def report(deliveries):
+        plans.append(deliveries._jdf.queryExecution().analyzed().toString())
+        return deliveries
+
+    monkeypatch.setattr(refresh, "REPORTS", (report,))
+    refresh.nightly_report_refresh(spark, Tables(spark, os.path.join(data_root, "sf0.001")), str(tmp_path / "nightly"))
+    assert len(plans) == 1 and "Project" not in plans[0]
