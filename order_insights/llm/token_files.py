@@ -34,6 +34,7 @@ _COLUMNS = (
     "blocks array<binary>, checksums array<bigint>"
 )
 _BLOCK = 2048  # ids in a block; part of the format
+_TOGETHER = 64  # texts encoded at a time
 
 
 def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, segment_ids: int = 1 << 21) -> None:
@@ -65,9 +66,10 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, segment_
             return pa.RecordBatch.from_pylist([row], _SCHEMA)
 
         for b in batches:
-            for doc_id, text in zip(b.column(0).to_pylist(), b.column(1), strict=True):
+            few = (b.slice(k, _TOGETHER) for k in range(0, b.num_rows, _TOGETHER))
+            for doc_id, ids in ((d, i) for x in few for d, i in zip(x.column(0).to_pylist(), encoder.encode_all(x.column(1).to_pylist()), strict=True)):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= segment_ids:
                     yield segment()

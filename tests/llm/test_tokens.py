@@ -38,6 +38,29 @@ def test_word_wise_ids_equal_whole_text_ids(name, blanks_count):
         assert array("I", by_word.encode(text)).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_given_together_learn_their_new_words_in_one_call():
+    from tokenizers import Tokenizer
+
+    class Counted:
+        calls = 0
+
+        def encode_batch_fast(self, *args, **options):
+            self.calls += 1
+            return letters_only.encode_batch_fast(*args, **options)
+
+    whole = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
+    by_word = word_ids.WordIds(_tokenizer("byte_bpe_50k.json"), blanks_count=True)
+    letters_only, by_word._letters_only = by_word._letters_only, Counted()
+    texts = [
+        "one two, three", "Löwe\nÀ la carte.\nend", None, "", "a\n\nb", "a\n b\n\n c", "a \nb \n", "\na", " a", "a ", "a  b", "a\xa0b \xa0c",
+        "it's 'quoted' x1\n2y ªµº àà à", "\n", "a\tb \tc", "a\r\nb", "see <|endoftext|>\nnow", "b\x85 c \x1cd", "p" * 90 + " " + "q" * 90,
+    ]  # made up, to cover blanks and line ends in all places
+    for _ in range(2):
+        ids = by_word.encode_all(texts)
+        assert [array("I", x).tolist() for x in ids] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert by_word._letters_only.calls <= 2  # the second time for the longest words, which are not kept
+
+
 def test_transducer_equals_the_model_and_restores_texts():
     from sentencepiece import SentencePieceProcessor
 
