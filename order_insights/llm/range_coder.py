@@ -17,7 +17,7 @@ import numpy as np
 
 IDS = 1 << 16  # ids must be below this
 _LANES = 1024  # most blocks in a group
-_SLOTS = 11  # bits of a context's slot
+_SLOTS = 10  # bits of a context's slot
 _BITS = 3  # bits of a guess's confidence
 _SURE = (1 << _BITS) - 1
 _WORD = float(1 << 16)
@@ -26,7 +26,11 @@ _LOW = float(1 << 32)  # a range of up to 48 bits moves on by a word of 16 when
 
 def _contexts(last: np.ndarray, one_before: np.ndarray) -> np.ndarray:
     """Slots of the last two numbers and of the last one."""
-    return np.stack([one_before * 40503 + last * 2654435761 >> 12, last], axis=-2) & (1 << _SLOTS) - 1
+    slots = np.empty((*last.shape[:-1], 2, last.shape[-1]), np.int64)
+    slots[..., 0, :] = one_before * 40503 + last * 2654435761 >> 12
+    slots[..., 1, :] = last
+    slots &= (1 << _SLOTS) - 1
+    return slots
 
 
 def _intervals(steps: int) -> list[tuple[int, int]]:
@@ -102,26 +106,27 @@ def _unpack_list(coded: bytes) -> tuple[np.ndarray, int]:
 def _encode(blocks: list[np.ndarray]) -> list[bytes]:
     """Code blocks that are not empty."""
     sizes = np.array([len(b) for b in blocks])
-    numbers = np.zeros((sizes.max(), len(blocks)), np.int64)
+    rows = np.zeros((len(blocks), sizes.max()), "u2")
     lists = []
     for lane, block in enumerate(blocks):
         there = np.zeros(IDS, bool)
         there[block] = True
         lists.append(np.flatnonzero(there))
-        place = np.empty(IDS, np.int64)
+        place = np.empty(IDS, "u2")
         place[lists[-1]] = np.arange(len(lists[-1]))
-        numbers[: sizes[lane], lane] = place[block]
+        rows[lane, : sizes[lane]] = place[block]
+    numbers = rows.T.astype(np.int64, order="C")
     models = _Models(np.array([len(x) for x in lists]))
     low, width = np.zeros(len(blocks)), np.full(len(blocks), _LOW * _WORD)
-    words = np.zeros((len(blocks), 2 * len(numbers) + 4), np.int32)
+    words = np.zeros((2 * len(numbers) + 4, len(blocks)), np.int32)
     at, ends, last = np.zeros((3, len(blocks)), np.int64)
     before = np.concatenate([np.zeros((2, len(blocks)), np.int64), numbers])
-    slots = models.slot + _contexts(before[1:-1], before[:-2])
     stops = set(sizes.tolist())
     for begin, end in _intervals(len(numbers)):
         now, said = numbers[begin:end], np.empty((end - begin, 2, len(blocks)), models.said.dtype)
         right = np.empty(said.shape, bool)
-        for k, slot in enumerate(slots[begin:end]):
+        slots = models.slot + _contexts(before[begin + 1 : end + 1], before[begin:end])
+        for k, slot in enumerate(slots):
             said[k] = models.said.take(slot)
             right[k] = models.learn(slot, said[k], now[k])
         models.refresh()
@@ -136,7 +141,7 @@ def _encode(blocks: list[np.ndarray]) -> list[bytes]:
             width = unit * size
             while len(lanes := np.flatnonzero(width <= _LOW)):
                 word = np.floor(low[lanes] / _LOW)  # can exceed a word by one bit, which is carried at the end
-                words[lanes, at[lanes]] = word
+                words[at[lanes], lanes] = word
                 at[lanes] += 1
                 low[lanes] = (low[lanes] - word * _LOW) * _WORD
                 width[lanes] *= _WORD
@@ -144,6 +149,7 @@ def _encode(blocks: list[np.ndarray]) -> list[bytes]:
                 done = np.flatnonzero(sizes == t + 1)
                 ends[done], last[done] = at[done], np.ceil(low[done] / _LOW)  # in the range, with only zeros after it
         models.count(now, rows, right)
+    words = words[: ends.max() + 1].T.copy()
     words[np.arange(words.shape[1]) > ends[:, None]] = 0
     words[np.arange(len(blocks)), ends] = last
     while (carry := words >> 16).any():
@@ -157,19 +163,21 @@ def _decode(coded: list[bytes], sizes: np.ndarray) -> list[np.ndarray]:
     words = np.zeros((len(coded), max(map(len, coded)) // 2 + 4))
     for lane, (block, n) in enumerate(zip(coded, taken, strict=True)):
         words[lane, : (len(block) - n) // 2] = np.frombuffer(block, "<u2", offset=n)
+    words = words.T.copy()
     models = _Models(np.array([len(x) for x in lists]))
-    code, width = (words[:, 0] * _WORD + words[:, 1]) * _WORD + words[:, 2], np.full(len(coded), _LOW * _WORD)
+    code, width = (words[0] * _WORD + words[1]) * _WORD + words[2], np.full(len(coded), _LOW * _WORD)
     at = np.full(len(coded), 3)
     numbers = np.zeros((sizes.max() + 2, len(coded)), np.int64)  # two more in front
     stops = set(sizes.tolist())
+    every = np.tile(np.arange(models.counts.shape[1], dtype="u2"), len(coded))
     for begin, end in _intervals(sizes.max()):
         models.refresh()
-        holder = np.repeat(np.tile(np.arange(models.counts.shape[1], dtype="u2"), len(coded)), models.size)  # which number has each share of the counts
+        holder = np.repeat(every, models.size)  # which number has each share of the counts
         first = np.cumsum(models.total) - models.total
         seen = []
         for t in range(begin, end):
             if t in stops:  # zeros keep these lanes going
-                code[sizes == t], at[sizes == t] = 0, words.shape[1]
+                code[sizes == t], at[sizes == t] = 0, len(words)
             slot = models.slot + _contexts(numbers[t + 1], numbers[t])
             said = models.said.take(slot)
             guesses, shares, rows = models.shares(said)
@@ -186,12 +194,13 @@ def _decode(coded: list[bytes], sizes: np.ndarray) -> list[np.ndarray]:
             code -= unit * start
             width = unit * size
             while len(lanes := np.flatnonzero(width <= _LOW)):
-                code[lanes] = code[lanes] * _WORD + words[lanes, np.minimum(at[lanes], words.shape[1] - 1)]
+                code[lanes] = code[lanes] * _WORD + words[np.minimum(at[lanes], len(words) - 1), lanes]
                 at[lanes] += 1
                 width[lanes] *= _WORD
             seen.append((now, rows, models.learn(slot, said, now)))
         models.count(*(np.stack(x) for x in zip(*seen, strict=True)))
-    return [ids[numbers[2 : n + 2, lane]].astype(np.int32) for lane, (ids, n) in enumerate(zip(lists, sizes, strict=True))]
+    rows = numbers[2:].astype("u2").T.copy()
+    return [ids[rows[lane, :n]].astype(np.int32) for lane, (ids, n) in enumerate(zip(lists, sizes, strict=True))]
 
 
 def _groups(sizes: list[int]) -> list[np.ndarray]:
