@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from order_insights.sources.schemas import SCHEMAS
 from order_insights.sources.tables import Tables
-from order_insights.streaming import feeds, late_orders, order_streams
+from order_insights.streaming import batch_state, feeds, late_orders, order_streams
 
 from .compare import assert_same_rows, duck
 
@@ -214,6 +215,41 @@ def test_sla_forgets_answered_orders_and_ignores_late_resends(spark, tmp_path):
         assert kept.where(F.col("loaded_at") < F.lit(at(0, days=19))).count() == 0
 
 
+def test_sla_matches_orders_and_deliveries_once_a_batch(spark, tmp_path, monkeypatch):
+    """Rows made up for the test, with missing ids and times, re-sends and copies."""
+    at = lambda hour, minute=0: dt.datetime(2024, 5, 1, hour, minute)
+    clock = lambda hour, minute=0: (hour * 60 + minute) * 60_000_000
+    rows = [
+        ("delivery", 2, at(11), clock(12, 30)),
+        ("order", 1, at(12), clock(12)),
+        ("order", 1, at(12), clock(12)),
+        ("order", None, at(12), clock(12)),
+        ("delivery", None, at(12), clock(12, 5)),
+        ("delivery", 1, at(12, 20), clock(12, 20)),
+        ("delivery", 1, at(12, 20), clock(12, 20)),
+        ("order", 1, at(12, 30), clock(12, 15)),
+        ("order", 2, at(12, 31), clock(12)),
+        ("order", 3, None, clock(12)),
+        ("delivery", 3, at(12, 40), clock(12, 10)),
+        ("delivery", 4, at(12, 41), clock(12, 10)),
+    ]
+    plans = []
+    write = batch_state.BatchState.write
+    monkeypatch.setattr(batch_state.BatchState, "write", lambda self, name, batch, df: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(self, name, batch, df)))
+    schema = "kind string, order_id bigint, at timestamp, us bigint"
+    for name, batches in (("one", [rows]), ("three", [rows[:5], rows[5:8], rows[8:]])):
+        feed, out, ck = (str(tmp_path / f"{name}-{part}") for part in ("feed", "out", "ck"))
+        os.makedirs(feed)
+        for batch in batches:
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(feed)
+            _run(order_streams.delivery_sla(spark.readStream.schema(schema).parquet(feed), out, ck))
+        assert_same_rows(order_streams.read_sla(spark, out).collect(), [(1, True, 20.0), (2, True, 30.0), (3, False, None)], name)
+        waiting = batch_state.BatchState(spark, out).read_latest("deliveries", "order_id bigint").where("order_id is not null")
+        assert sorted(r.order_id for r in waiting.collect()) == [1, 2, 3, 4]  # a copy is kept once
+    assert len(plans) == 16
+    assert not any(re.search(r"(^|[-\s])Join ", plan) for plan in plans)  # what is written comes from rows joined before
+
+
 def test_late_order_alerts_in_batches_with_restart(spark, data_root, tmp_path):
     d = os.path.join(data_root, "odd")
     t = Tables(spark, d)
