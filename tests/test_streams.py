@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -76,13 +77,44 @@ def test_windows_and_first_versions_in_batches(spark, data_root, tmp_path):
     assert_same_rows(got2, duck(d).execute(order_streams.STREAM_FIRST_ORDER_VERSIONS_SQL).fetchall(), "first")
 
 
+def test_windows_read_each_order_row_once(spark, tmp_path):
+    """Orders made up for the test, with missing values, copies and rows too late for some or all of their windows."""
+    day, amount = dt.date(2024, 3, 1), Decimal("2.50")
+    order = lambda restaurant, clock, loaded, amount=amount, day=day: (1, 1, restaurant, "Dish", day, clock, "Completed", amount, loaded)
+    at = lambda hour, minute=0: dt.datetime(2024, 3, 1, hour, minute)
+    rows = [
+        order(5, "10:05", at(10, 6)),
+        order(5, "10:05", at(10, 6)),
+        order(5, "10:12", at(10, 13), None),
+        order(5, "10:05", at(11, 25)),  # in time for the last of its windows only
+        order(6, "10:05", at(12)),  # counts nowhere, but shows that the feed has passed the end of all windows
+        order(None, "10:05", at(12)),
+        order(6, "10:05", at(12), day=None),
+        order(6, "11:59", None),
+        order(6, None, at(12, 1)),
+    ]
+    want = [(5, at(9, 40), 2, 2 * amount), (5, at(9, 50), 3, 2 * amount), (5, at(10), 4, 3 * amount), (5, at(10, 10), 1, None)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda r: (reads.add(1), r)[1], "bigint").asNondeterministic()
+    for name, batches in (("one", [rows]), ("three", [rows[:3], rows[3:5], rows[5:]])):
+        feed, out, ck = (str(tmp_path / f"{name}-{part}") for part in ("feed", "out", "ck"))
+        os.makedirs(feed)
+        reads.value = 0
+        for batch in batches:
+            spark.createDataFrame(batch, SCHEMAS["food_orders"]).coalesce(1).write.mode("append").parquet(feed)
+            orders = feeds.stream_parquet(spark, feed, SCHEMAS["food_orders"]).withColumn("restaurant_id", counted("restaurant_id"))
+            _run(order_streams.windowed_order_counts(orders, out, ck, ["restaurant_id"], "30 minutes", "10 minutes", dt.timedelta(hours=1)))
+        assert reads.value == len(rows)
+        found = order_streams.read_windows(spark, out, order_streams.LOAD_SCHEMA_WITH_REVENUE)
+        assert_same_rows(found.drop("window_end").collect(), want, name)
+        assert order_streams.read_windows(spark, out, order_streams.LOAD_SCHEMA_WITH_REVENUE, include_open=False).count() == 4
+
+
 def _order_row(order_id, customer_id, day, clock, amount):
     return (order_id, customer_id, 1, "Dish", day, clock, "Delivered", amount, dt.datetime(2024, 1, 1))
 
 
 def test_sessions_with_lateness_append_closed_sessions(spark, tmp_path):
-    from decimal import Decimal
-
     d1 = dt.date(2024, 3, 1)
     # made-up orders: exact 45-minute gap joins, 46 minutes splits, equal instants and copies count, odd rows drop
     first = [
