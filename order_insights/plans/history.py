order_history: shuffle order versions half as often

Symptom: building the stored history moved every order version through six shuffles, 538 MB for 41 MB of Parquet input.
Evidence: the batch was joined with the log of stored versions even when there was none yet. The states were then made from rows freed of copies once more, grouped by order, and dealt again to the tasks that write them.
Fix: without a log there is no join. The log holds each version once, so its rows go straight to the task that writes their order's states, and the states are found there. Values are compared column by column, so no second copy of a row is sorted.
Effect: at 1 GB of input CPU 647 -> 543 s, shuffle 5.52 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.63 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2880 -> 2450 s, shuffle 33.43 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 10.21 -> 9.82 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 651 -> 498 s, shuffle 5.46 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.58 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -23,21 +23,23 @@ from ..functions.dates import month_start
 from ..operators.relational import latest_per_key
 from ..operators.versions import known_at, version_spans
 from ..sources.schemas import ORDERS, SCHEMAS
-from ..sources.version_log import PART, VersionLog, replace_parts
+from ..sources.version_log import PART, VersionLog, by_part, file_of, replace_parts
 
 _HISTORY_COLUMNS = SCHEMAS[ORDERS].names[:-1]
 _HISTORY_SCHEMA = T.StructType([*SCHEMAS[ORDERS].fields[:-1], *[T.StructField(c, T.TimestampType()) for c in ("valid_from", "valid_to")]])
 
 
-def order_states(orders: DataFrame) -> DataFrame:
+def order_states(versions: DataFrame, *dealt_by: str) -> DataFrame:
     """One row per state of an order: its values, ``valid_from`` and ``valid_to``.
 
-    A version that repeats the values of the one before continues its state.
+    A version that repeats the values of the one before continues its state. Each version must come once, as in a
+    ``VersionLog``. Columns ``dealt_by`` follow from the order's id; rows already dealt to tasks by them stay there.
     """
-    by_time = Window.partitionBy("order_id").orderBy("loaded_at")
-    values = F.struct(*_HISTORY_COLUMNS[1:])
-    changed = F.row_number().over(by_time).eqNullSafe(1) | ~values.eqNullSafe(F.lag(values).over(by_time))
-    opened = orders.distinct().withColumn("_opens", changed).where("_opens").drop("_opens")
+    by_time = Window.partitionBy(*dealt_by, "order_id").orderBy("loaded_at")
+    opens = F.row_number().over(by_time) == 1
+    for c in _HISTORY_COLUMNS[1:]:  # one by one: a struct of them would be sorted along with the row, at twice its size
+        opens |= ~F.col(c).eqNullSafe(F.lag(c).over(by_time))
+    opened = versions.withColumn("_opens", opens).where("_opens").drop("_opens")
     return opened.withColumn("valid_to", F.lead("loaded_at").over(by_time)).withColumnRenamed("loaded_at", "valid_from")
 
 
@@ -45,8 +47,9 @@ def update_order_history(spark: SparkSession, batch: DataFrame, table_dir: str,
     """Extend the history in ``table_dir`` by the order versions in ``batch``; a late version splits the span it falls in."""
     log = VersionLog(spark, os.path.join(table_dir, "versions"), SCHEMAS[ORDERS], "order_id", "loaded_at", orders_per_part)
     parts = log.add(batch)
-    states = order_states(log.rows(parts).drop(PART)).withColumn(PART, log.part_of(F.col("order_id")))
-    replace_parts(states, os.path.join(table_dir, "states"))
+    # An order's versions meet in the task that writes its states, so they are shuffled once.
+    versions = by_part(log.rows(parts).withColumn("_file", file_of("order_id")), file="_file")
+    replace_parts(order_states(versions, PART, "_file").drop("_file"), os.path.join(table_dir, "states"))
 
 
 def read_order_history(spark: SparkSession, table_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -100,7 +103,7 @@ def update_daily_sales(spark: SparkSession, batch: DataFrame, table_dir: str, or
     # A row without orders stands for each day, so that the folder of a day that lost all its orders is replaced too.
     marks = spark.createDataFrame([(None, 0, None, 0, d) for d in days], _DAILY_SCHEMA)
     totals = daily_totals(current).select(*_DAILY_SCHEMA.names).union(marks)
-    replace_parts(totals, os.path.join(table_dir, "days"), "order_date", files=1)
+    replace_parts(by_part(totals, files=1, part="order_date"), os.path.join(table_dir, "days"), "order_date")
 
 
 def read_daily_sales(spark: SparkSession, table_dir: str) -> DataFrame:

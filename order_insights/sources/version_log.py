@@ -48,19 +48,26 @@ class VersionLog:
         """Store the versions in ``batch`` that aren't there yet and return the folders of all its keys."""
         batch = batch.select(*self.schema.names)
         parts = self.parts(batch)
-        known = self.rows(parts).select(F.col(self.key).alias("_key"), F.col(self.version).alias("_version"))
-        same = F.col(self.key).eqNullSafe(F.col("_key")) & F.col(self.version).eqNullSafe(F.col("_version"))
-        fresh = batch.distinct().join(known, same, "left_anti").withColumn(PART, self.part_of(F.col(self.key)))
-        by_part(fresh).write.mode("append").partitionBy(PART).parquet(self.path)
+        fresh = batch.distinct()
+        if exists(self.spark, self.path):
+            known = self.rows(parts).select(F.col(self.key).alias("_key"), F.col(self.version).alias("_version"))
+            same = F.col(self.key).eqNullSafe(F.col("_key")) & F.col(self.version).eqNullSafe(F.col("_version"))
+            fresh = fresh.join(known, same, "left_anti")
+        by_part(fresh.withColumn(PART, self.part_of(F.col(self.key)))).write.mode("append").partitionBy(PART).parquet(self.path)
         return parts
 
 
-def by_part(rows: DataFrame, files: int = 4, part: str = PART) -> DataFrame:
-    """Rows dealt so that each folder is written by a few tasks, as a few files."""
-    spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != part]), F.lit(files))
+def file_of(*columns: str, files: int = 4) -> Column:
+    """Which of a folder's few files a row goes to; rows that are equal in ``columns`` go to the same one."""
+    return F.pmod(F.xxhash64(*columns), F.lit(files))
+
+
+def by_part(rows: DataFrame, files: int = 4, part: str = PART, file: str | None = None) -> DataFrame:
+    """Rows dealt so that each folder is written by a few tasks, as a few files: those that column ``file`` names, if given."""
+    spread = F.col(file) if file else file_of(*[c for c in rows.columns if c != part], files=files)
     return rows.repartition(F.col(part), spread)
 
 
-def replace_parts(rows: DataFrame, path: str, part: str = PART, files: int = 4) -> None:
-    """Write ``rows`` over the folders of ``path`` that they belong to; other folders stay untouched."""
-    by_part(rows, files, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+def replace_parts(rows: DataFrame, path: str, part: str = PART) -> None:
+    """Write ``rows``, as dealt by ``by_part``, over the folders of ``path`` that they belong to; other folders stay untouched."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)

@@ -59,6 +59,18 @@ def test_repeated_version_continues_a_state(spark, tmp_path):
     assert _tree(tmp_path / "versions") == before  # nothing is stored twice
 
 
+def test_states_are_written_where_the_versions_of_an_order_meet(spark, tmp_path, monkeypatch):
+    rows = [FIRST, FIRST, LATE, OTHER, (None, 7, None, None, None, None, _at(1)), (None, 7, None, None, "x", None, _at(2)), (None, 7, None, None, "x", None, _at(3))]
+    plans, write = [], history.replace_parts
+    monkeypatch.setattr(history, "replace_parts", lambda states, *where: (plans.append(states._jdf.queryExecution().executedPlan().toString()), write(states, *where)))
+    for batch in (rows, rows[3:], [AGAIN]):
+        history.update_order_history(spark, _orders(spark, batch), str(tmp_path))
+    states = history.read_order_history(spark, str(tmp_path)).select("order_id", "order_status", F.day("valid_from"), F.day("valid_to"))
+    want = [(None, "x", 2, None), (None, None, 1, 2), (1, "Cancelled", 2, 3), (1, "Pending", 1, 2), (1, "Pending", 3, None), (2_500_000, "Completed", 1, None)]
+    assert sorted(map(tuple, states.collect()), key=repr) == sorted(want, key=repr)
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1, 1]
+
+
 def test_correction_rewrites_only_its_days(spark, tmp_path):
     days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
     start = [(k, k % 3, 5, d, "Completed", "10", _at(4)) for k, d in enumerate([*days, *days, None])]
